@@ -1,0 +1,22 @@
+"""Broadcast a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow table (two strings and a number) that are safe to ship to
+# every executor: about 100 bytes a row, so roughly 200 MB.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Return ``(df, True)`` with a broadcast hint when ``df`` has at most
+    ``max_rows`` rows, else ``(df, False)`` so the planner shuffles both sides.
+
+    The count runs a job; call it on persisted or cheap-to-scan inputs.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False
