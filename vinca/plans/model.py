@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vinca.functions.text import ENGLISH_STOP_WORDS
+from vinca.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, sql_string_list
 from vinca.operators import catalog as cat
 from vinca.operators import features as feat
 from vinca.session import fresh_dir
@@ -59,3 +59,36 @@ def fit_content_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_weights_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earlier model's item weights."""
     return fit(spark, read_table(spark, tables_dir, "games"), legacy=True, save=False).weights
+
+
+def model_ctes(features_sql: str, max_terms: int, games: str = "games") -> str:
+    """DuckDB CTEs ``cat``, ``feats``, ``tc``, ``n``, ``vocab`` and ``w`` for a
+    feature-text expression over the cleaned catalog of table ``games``."""
+    stop = sql_string_list(ENGLISH_STOP_WORDS)
+    return f"""
+cat AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY row_pos) AS rn
+    FROM {games} WHERE url IS NOT NULL) WHERE rn = 1),
+feats AS (SELECT url, {features_sql} AS features FROM cat),
+toks AS (SELECT url, unnest(regexp_extract_all(lower(features), '{TOKEN_PATTERN}')) AS term FROM feats),
+tc AS (SELECT url, term, count(*) AS tf FROM toks WHERE term NOT IN ({stop}) GROUP BY url, term),
+n AS (SELECT count(*) AS n FROM cat),
+vocab AS (
+  SELECT term, CAST(row_number() OVER (ORDER BY total DESC, term) AS INTEGER) AS rank, total, df,
+         ln((1 + (SELECT n FROM n)) / (1 + df)) + 1 AS idf
+  FROM (SELECT term, sum(tf) AS total, count(*) AS df FROM tc GROUP BY term
+        ORDER BY total DESC, term LIMIT {max_terms})),
+x AS (SELECT tc.url, tc.term, tc.tf * v.idf AS x FROM tc JOIN vocab v USING (term)),
+w AS (SELECT url, term, x / sqrt(sum(x * x) OVER (PARTITION BY url)) AS weight FROM x)"""
+
+
+LIVE_FEATURES_SQL = ("coalesce(primary_genre, '') || ' ' || coalesce(genres, '') || ' ' || "
+                     "substring(coalesce(description, ''), 1, 500) || ' ' || coalesce(developer, '')")
+LEGACY_FEATURES_SQL = ("coalesce(primary_genre, 'Unknown') || ' ' || coalesce(genres, 'Unknown') || ' ' || "
+                       "coalesce(description, '')")
+
+TERM_COUNTS_SQL = f"WITH {model_ctes(LIVE_FEATURES_SQL, 2000)} SELECT url, term, tf FROM tc"
+VOCABULARY_SQL = f"WITH {model_ctes(LIVE_FEATURES_SQL, 2000)} SELECT term, rank, total, df, idf FROM vocab"
+FIT_CONTENT_MODEL_SQL = f"WITH {model_ctes(LIVE_FEATURES_SQL, 2000)} SELECT url, term, weight FROM w"
+TFIDF_WEIGHTS_LEGACY_SQL = f"WITH {model_ctes(LEGACY_FEATURES_SQL, 5000)} SELECT url, term, weight FROM w"
