@@ -39,7 +39,7 @@ def with_rating_status(df: DataFrame, raw: str = "raw_value", mode: str = "range
     """
     if mode == "digits":
         ok = F.col(raw).isNotNull() & all_decimal_digits(F.col(raw))
-        number = ascii_digits(F.col(raw)).try_cast("decimal(38,0)").cast("double")
+        number = ascii_digits(F.col(raw)).try_cast("double")
         return df.withColumns({status: F.when(ok, F.lit(OK)).otherwise(F.lit(NOT_DIGITS)),
                                value: F.when(ok, number)})
     if mode != "range":

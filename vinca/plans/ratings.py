@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from vinca.operators import catalog as cat
 from vinca.operators import ratings as rt
+from vinca.functions.numbers import EDGE_SPACE, ASCII_DIGITS, DECIMAL_LITERAL, UNICODE_DIGITS
+from vinca.plans.catalog import CLEANED_CATALOG_SQL, ITEMS_BY_NAME_SQL
+from vinca.plans.recommender import CURRENT_RATINGS_CTE
 from vinca.session import fresh_dir
 from vinca.sources.tables import read_table
 
@@ -133,3 +136,139 @@ def register_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
      .select("user_id", "username", F.current_timestamp().alias("created_at"))
      .write.mode("append").parquet(f"{path}/accounts"))
     return decided
+
+
+def _parse_sql(col: str) -> str:
+    """DuckDB expression: the double a typed rating spells (NULL reads as 0),
+    NULL when it is not a decimal literal."""
+    s = f"translate(regexp_replace({col}, '{EDGE_SPACE}', '', 'g'), '{UNICODE_DIGITS}', '{ASCII_DIGITS}')"
+    return f"""(CASE WHEN {col} IS NULL THEN 0.0
+      WHEN regexp_full_match({s}, '{DECIMAL_LITERAL}') THEN TRY_CAST(replace({s}, '_', '') AS DOUBLE)
+      WHEN regexp_full_match(lower({s}), '[+-]?(inf|infinity|nan)')
+        THEN CASE WHEN lower({s}) LIKE '%nan' THEN 'nan'::DOUBLE
+                  WHEN {s} LIKE '-%' THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END END)"""
+
+
+def _status_sql(v: str) -> str:
+    return (f"CASE WHEN {v} IS NULL OR isnan({v}) THEN 'not_a_number' "
+            f"WHEN {v} BETWEEN 1 AND 5 THEN 'ok' ELSE 'out_of_range' END")
+
+
+VALIDATE_RATINGS_SQL = f"""
+SELECT seq, raw_value, {_status_sql('v')} AS status,
+       CASE WHEN {_status_sql('v')} = 'ok' THEN v END AS value
+FROM (SELECT seq, raw_value, {_parse_sql('raw_value')} AS v
+      FROM (SELECT DISTINCT seq, raw_value FROM incoming_events WHERE interaction_type = 'rating'))
+"""
+
+_DIGITS_SQL = f"translate(raw_value, '{UNICODE_DIGITS}', '{ASCII_DIGITS}')"
+VALIDATE_RATINGS_DIGITS_SQL = f"""
+SELECT seq, raw_value,
+       CASE WHEN raw_value IS NOT NULL AND regexp_full_match({_DIGITS_SQL}, '[0-9]+') THEN 'ok'
+            ELSE 'not_digits' END AS status,
+       CASE WHEN raw_value IS NOT NULL AND regexp_full_match({_DIGITS_SQL}, '[0-9]+')
+            THEN CAST({_DIGITS_SQL} AS DOUBLE) END AS value
+FROM (SELECT DISTINCT seq, raw_value FROM incoming_events WHERE interaction_type = 'rating')
+"""
+
+_CTES = f"""
+cat AS ({CLEANED_CATALOG_SQL}),
+idx AS ({ITEMS_BY_NAME_SQL}),
+{CURRENT_RATINGS_CTE}"""
+
+RESOLVE_ITEMS_SQL = f"""
+WITH {_CTES}
+SELECT n.item_name, i.url, i.row_pos
+FROM (SELECT DISTINCT item_name FROM incoming_events WHERE item_name IS NOT NULL) n
+LEFT JOIN idx i ON i.name_key = lower(n.item_name)
+"""
+
+RESOLVE_USERS_SQL = """
+SELECT n.username, a.user_id
+FROM (SELECT DISTINCT username FROM incoming_events WHERE username IS NOT NULL) n
+LEFT JOIN accounts a USING (username)
+"""
+
+CURRENT_RATINGS_SQL = f"WITH {CURRENT_RATINGS_CTE} SELECT * FROM cur"
+
+KNOWN_RATING_COUNTS_SQL = f"""
+WITH {_CTES}
+SELECT cur.user_id, count(*) AS n_ratings, count(cat.url) AS n_known
+FROM cur LEFT JOIN cat ON cat.url = cur.item_url GROUP BY cur.user_id
+"""
+
+COLD_START_USERS_SQL = f"""
+WITH {_CTES},
+counts AS (SELECT cur.user_id, count(*) AS n_ratings, count(cat.url) AS n_known
+           FROM cur LEFT JOIN cat ON cat.url = cur.item_url GROUP BY cur.user_id)
+SELECT a.user_id, CASE WHEN coalesce(c.n_ratings, 0) = 0 THEN 'no_ratings' ELSE 'no_known_item' END AS reason,
+       coalesce(c.n_ratings, 0) AS n_ratings
+FROM accounts a LEFT JOIN counts c USING (user_id) WHERE coalesce(c.n_known, 0) = 0
+"""
+
+RATING_HISTORY_SQL = f"""
+WITH {_CTES}
+SELECT cur.user_id,
+       CAST(row_number() OVER (PARTITION BY cur.user_id ORDER BY cur.ts DESC, cur.seq DESC) AS INTEGER) AS pos,
+       cur.item_url, cur.value, cur.ts, cat.name, cat.icon_url
+FROM cur JOIN cat ON cat.url = cur.item_url
+"""
+
+IMPORT_FEEDBACK_SHEETS_SQL = f"""
+WITH {_CTES},
+kept AS (
+  SELECT a.user_id, i.url AS item_url, CAST(f.rating AS DOUBLE) AS value, f.line_no, f.liked, f.played
+  FROM feedback_sheets f JOIN accounts a ON a.username = f.user_name
+  JOIN idx i ON i.name_key = lower(f.game_name)
+  WHERE f.rating BETWEEN 1 AND 5)
+SELECT user_id, item_url, value, line_no, liked, played FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_url ORDER BY line_no DESC) AS rn FROM kept)
+WHERE rn = 1
+"""
+
+_CLASSIFIED_CTE = f"""
+ev AS (SELECT DISTINCT * FROM incoming_events),
+res AS (
+  SELECT ev.*, a.user_id AS uid, i.url AS iurl, {_parse_sql('ev.raw_value')} AS v
+  FROM ev LEFT JOIN accounts a ON a.username = ev.username
+  LEFT JOIN idx i ON i.name_key = lower(ev.item_name)),
+classified AS (
+  SELECT seq, ts, interaction_type, uid, iurl, v,
+         CASE WHEN uid IS NULL THEN 'unknown_user'
+              WHEN interaction_type = 'rating' AND {_status_sql('v')} <> 'ok' THEN {_status_sql('v')}
+              WHEN iurl IS NULL THEN 'unknown_item' ELSE 'ok' END AS status
+  FROM res)"""
+
+LOG_VIEWS_SQL = f"""
+WITH {_CTES}, {_CLASSIFIED_CTE}
+SELECT seq, ts, uid AS user_id, iurl AS item_url, 'view' AS interaction_type, CAST(NULL AS DOUBLE) AS value
+FROM classified WHERE status = 'ok' AND interaction_type = 'view'
+"""
+
+RECORD_RATINGS_SQL = f"""
+WITH {_CTES}, {_CLASSIFIED_CTE},
+cand AS (
+  SELECT user_id, item_url, value, ts, seq, false AS from_incoming FROM interaction_log
+  WHERE interaction_type = 'rating' AND user_id IS NOT NULL AND item_url IS NOT NULL
+    AND value BETWEEN 1 AND 5 AND NOT isnan(value)
+  UNION ALL
+  SELECT uid, iurl, v, ts, seq, true FROM classified WHERE status = 'ok' AND interaction_type = 'rating')
+SELECT user_id, item_url, value, ts, seq, from_incoming FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_url
+                               ORDER BY ts DESC, from_incoming DESC, seq DESC) AS rn FROM cand)
+WHERE rn = 1
+"""
+
+REGISTER_ACCOUNTS_SQL = """
+WITH s AS (
+  SELECT seq, username,
+         CASE WHEN username IN (SELECT username FROM accounts) THEN 'taken'
+              WHEN EXISTS (SELECT 1 FROM signup_requests e WHERE e.username = r.username AND e.seq < r.seq)
+                THEN 'duplicate'
+              ELSE 'ok' END AS status
+  FROM signup_requests r)
+SELECT seq, username, status,
+       CASE WHEN status = 'ok' THEN (SELECT max(user_id) FROM accounts)
+            + row_number() OVER (PARTITION BY status = 'ok' ORDER BY seq) END AS user_id
+FROM s
+"""
