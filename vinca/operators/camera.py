@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinca.functions.pixels import bgr_to_gray, gray_bytes
+from vinca.session import ship_package
 
 Box = tuple[int, int, int, int]
 Detector = Callable[[np.ndarray, float, int], Iterable[Box]]
@@ -32,15 +33,15 @@ SMILING, NOT_SMILING = "Smiling :)", "Not Smiling"
 # so a frame's first box carries the frame's own id.
 REGION_STRIDE = 1 << 40
 
-_BUILT: dict[int, Detector] = {}
+_BUILT: dict[DetectorFactory, Detector] = {}
 
 
 def _detector(factory: DetectorFactory) -> Detector:
-    """Build the detector once per Python worker process."""
-    key = id(factory)
-    if key not in _BUILT:
-        _BUILT[key] = factory()
-    return _BUILT[key]
+    """Build the detector once per Python worker process (keyed by the
+    factory itself, which the cache keeps alive)."""
+    if factory not in _BUILT:
+        _BUILT[factory] = factory()
+    return _BUILT[factory]
 
 
 class ThresholdBoxDetector:
@@ -71,6 +72,7 @@ def smile_stub_factory() -> Detector:
 
 def grayscale_frames(frames: DataFrame) -> DataFrame:
     """``(frame_id, height, width, gray)``; gray is NULL for unusable data."""
+    ship_package(frames.sparkSession)
     return frames.select("frame_id", "height", "width",
                          gray_bytes("data", "height", "width").alias("gray"))
 
@@ -108,6 +110,7 @@ def detect_faces(frames: DataFrame, face_factory: DetectorFactory = face_stub_fa
         face = _detector(face_factory)
         rows = [(fid, *f) for fid, gray in _frames_in(batches) for f in _faces(face, fid, gray)]
         yield pd.DataFrame(rows, columns=["frame_id", "region_id", "x", "y", "w", "h"])
+    ship_package(frames.sparkSession)
     return frames.select("frame_id", "height", "width", "data").mapInPandas(run, FACE_SCHEMA)
 
 
@@ -121,6 +124,7 @@ def detect_smiles(frames: DataFrame, face_factory: DetectorFactory = face_stub_f
             for rid, x, y, w, h in _faces(face, fid, gray):
                 rows.extend((fid, rid, *s) for s in _smiles(smile, gray, (x, y, w, h)))
         yield pd.DataFrame(rows, columns=["frame_id", "region_id", "x", "y", "w", "h"])
+    ship_package(frames.sparkSession)
     return frames.select("frame_id", "height", "width", "data").mapInPandas(run, SMILE_SCHEMA)
 
 
@@ -143,6 +147,7 @@ def face_smile_labels(frames: DataFrame, face_factory: DetectorFactory = face_st
         for c in ["sx", "sy", "sw", "sh"]:
             pdf[c] = pdf[c].astype("Int32")
         yield pdf
+    ship_package(frames.sparkSession)
     return frames.select("frame_id", "height", "width", "data").mapInPandas(run, LABEL_SCHEMA)
 
 
