@@ -9,7 +9,8 @@ from vinca.operators import catalog as cat
 from vinca.operators import ratings as rt
 from vinca.functions.numbers import EDGE_SPACE, ASCII_DIGITS, DECIMAL_LITERAL, UNICODE_DIGITS
 from vinca.plans.catalog import CLEANED_CATALOG_SQL, ITEMS_BY_NAME_SQL
-from vinca.plans.recommender import CURRENT_RATINGS_CTE
+from vinca.plans.model import LIVE_FEATURES_SQL
+from vinca.plans.recommender import CURRENT_RATINGS_CTE, recommend_sql
 from vinca.session import fresh_dir
 from vinca.sources.tables import read_table
 
@@ -272,3 +273,31 @@ SELECT seq, username, status,
             + row_number() OVER (PARTITION BY status = 'ok' ORDER BY seq) END AS user_id
 FROM s
 """
+
+INGEST_INTERACTIONS_STREAM_SQL = f"""
+WITH {_CTES}, {_CLASSIFIED_CTE}
+SELECT seq, ts, status, CASE WHEN status = 'ok' THEN uid END AS user_id,
+       CASE WHEN status = 'ok' THEN iurl END AS item_url, interaction_type,
+       CASE WHEN status = 'ok' AND interaction_type = 'rating' THEN v END AS value
+FROM classified
+"""
+
+_RECORDED_CTE = f"""
+cat0 AS ({CLEANED_CATALOG_SQL}),
+idx AS ({ITEMS_BY_NAME_SQL.replace("FROM (" + CLEANED_CATALOG_SQL + ")", "FROM cat0")}),
+{_CLASSIFIED_CTE},
+recorded AS (
+  SELECT user_id, item_url, value, ts, seq, false AS from_incoming FROM interaction_log
+  WHERE interaction_type = 'rating' AND user_id IS NOT NULL AND item_url IS NOT NULL
+    AND value BETWEEN 1 AND 5 AND NOT isnan(value)
+  UNION ALL
+  SELECT uid, iurl, v, ts, seq, true FROM classified WHERE status = 'ok' AND interaction_type = 'rating'),
+cur AS (
+  SELECT user_id, item_url, value, ts, seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_url
+                                 ORDER BY ts DESC, from_incoming DESC, seq DESC) AS rn FROM recorded)
+  WHERE rn = 1)"""
+
+REFRESH_RECOMMENDATIONS_STREAM_SQL = recommend_sql(
+    LIVE_FEATURES_SQL, 2000, current_cte=_RECORDED_CTE,
+    users="SELECT DISTINCT uid AS user_id FROM classified WHERE status = 'ok' AND interaction_type = 'rating'")
