@@ -89,19 +89,22 @@ def _dense(bc) -> tuple:
 
 
 def _block_scores(pdf: pd.DataFrame, w: np.ndarray, index: dict) -> tuple[np.ndarray, list]:
-    """Scores (users x items) for a block and each user's rated item indices."""
-    n_users = len(pdf)
-    rated = []
-    rows, cols, vals = [], [], []
-    for u, (urls, values) in enumerate(zip(pdf["urls"], pdf["values"])):
-        idx = [index[x] for x in urls]
-        rated.append(np.asarray(idx, dtype=np.int64))
-        rows.extend([u] * len(idx))
-        cols.extend(idx)
-        vals.extend(values)
-    profiles = np.zeros((n_users, w.shape[1]))
-    if cols:
-        np.add.at(profiles, np.asarray(rows), np.asarray(vals)[:, None] * w[np.asarray(cols)])
+    """Scores (users x items) for a block and each user's rated item indices.
+
+    Each user's ratings are contiguous, so the profiles are segment sums of
+    the rated items' weight rows.
+    """
+    rated = [np.fromiter((index[x] for x in urls), dtype=np.int64, count=len(urls))
+             for urls in pdf["urls"]]
+    lengths = np.fromiter((len(r) for r in rated), dtype=np.int64, count=len(rated))
+    cols = np.concatenate(rated) if rated else np.zeros(0, dtype=np.int64)
+    vals = np.concatenate([np.asarray(v, dtype=np.float64) for v in pdf["values"]]) \
+        if len(pdf) else np.zeros(0)
+    profiles = np.zeros((len(pdf), w.shape[1]))
+    nonempty = lengths > 0
+    if cols.size:
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])[nonempty]
+        profiles[nonempty] = np.add.reduceat(vals[:, None] * w[cols], starts, axis=0)
     profiles /= pdf["d"].to_numpy(dtype=np.float64)[:, None]
     return profiles @ w.T, rated
 
@@ -115,20 +118,34 @@ def _blocks(batches, bc):
             yield block, scores, rated, urls, row_pos
 
 
+def top_positions(scores: np.ndarray, row_pos: np.ndarray, n: int, excluded: list) -> list:
+    """Per row of ``scores``, the column indices of its first ``n`` entries
+    by score rounded to ``SCORE_DECIMALS`` (descending), then ``row_pos``
+    (descending), skipping each row's ``excluded`` columns.
+
+    A partition step finds each row's n-th largest rounded score; only the
+    entries at or above it (ties at the cut included) are sorted.
+    """
+    keys = np.round(scores, SCORE_DECIMALS)
+    for u, ex in enumerate(excluded):
+        keys[u, ex] = -np.inf
+    n_cols = keys.shape[1]
+    take = min(n, n_cols)
+    cut = np.partition(keys, n_cols - take, axis=1)[:, n_cols - take] if take else None
+    out = []
+    for u in range(keys.shape[0]):
+        cand = np.nonzero((keys[u] >= cut[u]) & np.isfinite(keys[u]))[0] if take else np.array([], int)
+        order = cand[np.lexsort((-row_pos[cand], -keys[u, cand]))][:n]
+        out.append(order)
+    return out
+
+
 def _top_n_block(block, scores, rated, urls, row_pos, top_n):
     out = []
-    neg_pos = -row_pos
-    for u, uid in enumerate(block["user_id"].to_numpy()):
-        s = scores[u].copy()
-        keep = np.ones(len(s), dtype=bool)
-        keep[rated[u]] = False
-        cand = np.nonzero(keep)[0]
-        if len(cand) == 0:
-            continue
-        key = np.round(s[cand], SCORE_DECIMALS)
-        order = cand[np.lexsort((neg_pos[cand], -key))[:top_n]]
+    uids = block["user_id"].to_numpy()
+    for u, order in enumerate(top_positions(scores, row_pos, top_n, rated)):
         for r, j in enumerate(order, start=1):
-            out.append((int(uid), r, urls[j], float(s[j]), int(row_pos[j])))
+            out.append((int(uids[u]), r, urls[j], float(scores[u, j]), int(row_pos[j])))
     return out
 
 

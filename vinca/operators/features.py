@@ -65,6 +65,7 @@ class ContentModel:
     vocabulary: DataFrame
     weights: DataFrame
     n_items: int
+    counts: DataFrame | None = None
 
     def save(self, path: str) -> "ContentModel":
         """Write the three tables under ``path`` and return the model read back,
@@ -73,6 +74,8 @@ class ContentModel:
         self.catalog.write.mode("errorifexists").parquet(f"{path}/catalog")
         self.vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
         self.weights.write.mode("errorifexists").parquet(f"{path}/weights")
+        if self.counts is not None:
+            self.counts.unpersist()
         return ContentModel.load(spark, path, self.n_items)
 
     @staticmethod
@@ -90,12 +93,15 @@ def fit_model(catalog: DataFrame, features: DataFrame, stop_words=ENGLISH_STOP_W
 
     ``N`` counts every catalog item, items without tokens included.
     """
+    catalog = catalog.persist()
     n_items = catalog.count()
-    counts = term_counts(features, stop_words)
+    # Counts feed the vocabulary, the weights and their norms; they are kept
+    # (memory, then disk) while the model is built or written.
+    counts = term_counts(features, stop_words).persist()
     vocab = vocabulary(counts, n_items, max_terms)
     if not vocab.take(1):
         raise EmptyVocabularyError("the vocabulary is empty: no item has a usable term")
-    return ContentModel(catalog, vocab, tfidf_weights(counts, vocab), n_items)
+    return ContentModel(catalog, vocab, tfidf_weights(counts, vocab), n_items, counts)
 
 
 def idf_value(n_items: int, df: int) -> float:
