@@ -46,6 +46,13 @@ class ItemMatrix:
     n_terms: int
     token: str = ""
 
+    def index_frame(self, spark) -> DataFrame:
+        """``(idx, url, row_pos)`` for the matrix rows; as small as the
+        matrix itself, so it is broadcast wherever it is joined."""
+        pdf = pd.DataFrame({"idx": np.arange(len(self.urls), dtype=np.int32),
+                            "url": self.urls, "row_pos": self.row_pos})
+        return F.broadcast(spark.createDataFrame(pdf, "idx int, url string, row_pos long"))
+
     def dense(self) -> np.ndarray:
         w = np.zeros((len(self.urls), self.n_terms), dtype=np.float64)
         rows = np.repeat(np.arange(len(self.urls)), np.diff(self.indptr))
@@ -166,21 +173,25 @@ def top_n_blocked(per_user: DataFrame, matrix: ItemMatrix, top_n: int) -> DataFr
 
 
 def scores_blocked(per_user: DataFrame, matrix: ItemMatrix, exclude_rated: bool) -> DataFrame:
-    """``(user_id, url, row_pos, score)`` for every positive score."""
-    ship_package(per_user.sparkSession)
-    bc = per_user.sparkSession.sparkContext.broadcast(matrix)
+    """``(user_id, url, row_pos, score)`` for every positive score.
+
+    Workers emit item positions; urls are attached by a broadcast join.
+    """
+    spark = per_user.sparkSession
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(matrix)
 
     def run(batches):
-        for block, scores, rated, urls, row_pos in _blocks(batches, bc):
+        for block, scores, rated, _, _ in _blocks(batches, bc):
             if exclude_rated:
                 for u, r in enumerate(rated):
                     scores[u, r] = 0.0
             uu, jj = np.nonzero(scores > 0)
             uids = block["user_id"].to_numpy()
-            yield pd.DataFrame({"user_id": uids[uu], "url": urls[jj], "row_pos": row_pos[jj],
-                                "score": scores[uu, jj]})
+            yield pd.DataFrame({"user_id": uids[uu], "idx": jj.astype(np.int32), "score": scores[uu, jj]})
 
-    return per_user.mapInPandas(run, "user_id long, url string, row_pos long, score double")
+    scored = per_user.mapInPandas(run, "user_id long, idx int, score double")
+    return scored.join(matrix.index_frame(spark), "idx").select("user_id", "url", "row_pos", "score")
 
 
 def ratings_per_user(known: DataFrame, divisor: DataFrame) -> DataFrame:
