@@ -11,7 +11,7 @@ from vinca.functions.numbers import EDGE_SPACE, ASCII_DIGITS, DECIMAL_LITERAL, U
 from vinca.plans.catalog import CLEANED_CATALOG_SQL, ITEMS_BY_NAME_SQL
 from vinca.plans.model import LIVE_FEATURES_SQL
 from vinca.plans.recommender import CURRENT_RATINGS_CTE, recommend_sql
-from vinca.session import fresh_dir
+from vinca.session import fresh_dir, write_snapshot
 from vinca.sources.tables import read_table
 
 
@@ -50,10 +50,7 @@ def resolve_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current rating per user and item, written as a new snapshot."""
-    snapshot = _current(spark, tables_dir)
-    path = fresh_dir(spark, "current_ratings")
-    snapshot.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_snapshot(_current(spark, tables_dir), "current_ratings")
 
 
 def known_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,3 +103,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def write_snapshot(df, label: str):
+    """Write ``df`` to a fresh folder under the work root and return it read
+    back: later steps then scan the compact written table, not the lineage
+    that produced it, and a lost executor cannot force it to be recomputed."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
