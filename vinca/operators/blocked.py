@@ -32,6 +32,16 @@ USERS_PER_BLOCK = 256
 SCORE_DECIMALS = 9
 
 _DENSE_CACHE: dict[str, tuple] = {}
+_BROADCASTS: dict[str, object] = {}
+
+
+def broadcast_matrix(spark, matrix: "ItemMatrix"):
+    """One broadcast per matrix per application, however many jobs use it."""
+    key = f"{spark.sparkContext.applicationId}:{matrix.token}"
+    if key not in _BROADCASTS:
+        ship_package(spark)
+        _BROADCASTS[key] = spark.sparkContext.broadcast(matrix)
+    return _BROADCASTS[key]
 
 
 @dataclass
@@ -160,8 +170,7 @@ def top_n_blocked(per_user: DataFrame, matrix: ItemMatrix, top_n: int) -> DataFr
     """``(user_id, rank, url, score, row_pos)`` from ``per_user`` rows
     ``(user_id, urls, values, d)`` (a user's rated catalog urls, ratings and
     score divisor)."""
-    ship_package(per_user.sparkSession)
-    bc = per_user.sparkSession.sparkContext.broadcast(matrix)
+    bc = broadcast_matrix(per_user.sparkSession, matrix)
 
     def run(batches):
         for block, scores, rated, urls, row_pos in _blocks(batches, bc):
@@ -178,8 +187,7 @@ def scores_blocked(per_user: DataFrame, matrix: ItemMatrix, exclude_rated: bool)
     Workers emit item positions; urls are attached by a broadcast join.
     """
     spark = per_user.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(matrix)
+    bc = broadcast_matrix(spark, matrix)
 
     def run(batches):
         for block, scores, rated, _, _ in _blocks(batches, bc):

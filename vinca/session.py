@@ -79,18 +79,21 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``vinca`` importable in Python workers, once per application.
+    """Make ``vinca`` importable in local-mode Python workers, once per
+    application.
 
     Jobs that run Python code on executors (pandas UDFs, ``mapInPandas``)
-    reference functions of this package; when it is not installed on the
-    cluster, a zip of it is added to the context like ``--py-files``.
+    reference functions of this package. In local mode the workers may start
+    in another folder, so a zip of the package is added like ``--py-files``.
+    On a cluster the package is installed on the executors or submitted with
+    ``--py-files``, and nothing is shipped from here.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="vinca-pkg-")
