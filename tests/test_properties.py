@@ -62,9 +62,9 @@ def _catalog(spark, docs):
 @given(st.lists(DOC, min_size=2, max_size=9))
 def test_similarity_is_a_symmetric_cosine(spark, docs):
     model = _catalog(spark, docs)
-    m = blocked.item_matrix(model.catalog, model.vocabulary, model.weights)
+    m = blocked.item_shards(model.catalog, model.vocabulary, model.weights)
     a = {(r[0], r[1]): r[2] for r in sim.pairs_shuffled(model.weights).collect()}
-    b = {(r[0], r[1]): r[2] for r in sim.pairs_blocked(model.catalog, m).collect()}
+    b = {(r[0], r[1]): r[2] for r in sim.pairs_blocked(model.weights, model.vocabulary, m).collect()}
     assert a.keys() == b.keys()
     for (x, y), v in a.items():
         assert 0 < v <= 1 + 1e-12
@@ -85,7 +85,7 @@ def test_lists_skip_rated_items_and_paths_agree(spark, docs, ratings):
     current = rt.latest_per_pair(spark.createDataFrame(
         rows, "user_id long, item_url string, value double, ts timestamp, seq long"))
     accounts = spark.createDataFrame([(u,) for u in range(1, 6)], "user_id long")
-    m = blocked.item_matrix(model.catalog, model.vocabulary, model.weights)
+    m = blocked.item_shards(model.catalog, model.vocabulary, model.weights)
     fast = rec.recommend_lists(accounts, current, model, top_n=3, matrix=m).collect()
     slow = rec.recommend_lists(accounts, current, model, top_n=3, matrix=None).collect()
     key = lambda r: (r["user_id"], r["rank"])

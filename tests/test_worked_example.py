@@ -58,11 +58,25 @@ def test_idf_and_weights(model):
     assert model.weights.where("url = 'u5'").count() == 0
 
 
-@pytest.mark.parametrize("blocked_path", [False, True])
-def test_similarities(spark, model, blocked_path):
-    if blocked_path:
-        m = blocked.item_matrix(model.catalog, model.vocabulary, model.weights)
-        pairs = sim.pairs_blocked(model.catalog, m)
+def _shards(model, path):
+    """None for the shuffled path; one shard, or shards of two items each."""
+    if path == "shuffled":
+        return None
+    cells = None if path == "blocked" else 2 * model.vocabulary.count()
+    if cells is None:
+        return blocked.item_shards(model.catalog, model.vocabulary, model.weights)
+    return blocked.item_shards(model.catalog, model.vocabulary, model.weights, max_cells=cells)
+
+
+PATHS = ["shuffled", "blocked", "sharded"]
+
+
+@pytest.mark.parametrize("path", PATHS)
+def test_similarities(spark, model, path):
+    if path != "shuffled":
+        m = _shards(model, path)
+        assert len(m.shards) == (1 if path == "blocked" else 3)
+        pairs = sim.pairs_blocked(model.weights, model.vocabulary, m)
     else:
         pairs = sim.pairs_shuffled(model.weights)
     got = {(r["url_a"], r["url_b"]): r["similarity"] for r in pairs.collect()}
@@ -81,8 +95,8 @@ def _current(spark, rows):
     return spark.createDataFrame(data, "user_id long, item_url string, value double, ts timestamp, seq long")
 
 
-@pytest.mark.parametrize("blocked_path", [False, True])
-def test_recommendations(spark, model, blocked_path):
+@pytest.mark.parametrize("path", PATHS)
+def test_recommendations(spark, model, path):
     current = _current(spark, [
         (1, "u1", 5), (1, "u3", 2), (1, "gone", 4),
         (3, "gone", 5),
@@ -90,8 +104,7 @@ def test_recommendations(spark, model, blocked_path):
         *[(5, u, 4) for u in ["u1", "u2", "u3", "u4", "u5", "u6"]],
     ])
     accounts = spark.createDataFrame([(u,) for u in range(1, 6)], "user_id long")
-    m = blocked.item_matrix(model.catalog, model.vocabulary, model.weights) if blocked_path else None
-    rows = rec.recommend_lists(accounts, current, model, top_n=3, matrix=m).collect()
+    rows = rec.recommend_lists(accounts, current, model, top_n=3, matrix=_shards(model, path)).collect()
     lists = {}
     for r in sorted(rows, key=lambda r: (r["user_id"], r["rank"])):
         lists.setdefault(r["user_id"], []).append((r["url"], r["score"], r["source"]))
@@ -137,3 +150,16 @@ def test_upsert_keeps_latest_valid(spark):
     assert [(r["user_id"], r["value"], r["seq"]) for r in cur.collect()] == [(7, 5.0, 2)]
     again = rt.current_ratings(cur.withColumn("interaction_type", F.lit("rating")))
     assert sorted(again.collect()) == sorted(cur.collect())
+
+
+@pytest.mark.parametrize("path", PATHS)
+def test_top_k_similar(spark, model, path):
+    m = _shards(model, path)
+    if m is None:
+        got = sim.top_k_shuffled(sim.pairs_shuffled(model.weights), model.catalog, 2)
+    else:
+        got = sim.top_k_blocked(model.weights, model.vocabulary, m, 2)
+    lists = {}
+    for r in sorted(got.collect(), key=lambda r: (r["url"], r["rank"])):
+        lists.setdefault(r["url"], []).append(r["similar_url"])
+    assert lists == {"u1": ["u2", "u4"], "u2": ["u1", "u3"], "u3": ["u4", "u2"], "u4": ["u3", "u2"]}

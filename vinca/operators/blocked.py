@@ -1,53 +1,57 @@
-"""Blocked scoring of all users against the whole catalog.
+"""Blocked scoring against the catalog's item x term matrix.
 
-When the item x term weight matrix is small enough to ship to every task, each
-task scores a block of users with two matrix products::
+Rows of a DataFrame carry their own sparse term vectors: a user carries the
+profile ``p(u, t) = sum_i r(u, i) w(i, t) / d(u)`` (computed by Spark, at most
+one entry per vocabulary term), an item carries its weights. The item matrix
+is cut into shards that each pass a size check; every shard is broadcast once
+and each task scores a block of rows against it with one matrix product::
 
-    P = R W / d      (users x terms: rating-weighted profiles)
-    S = P W^T        (users x items: scores, zeros included)
+    S = P W_shard^T          (rows x shard items, zeros included)
 
-and keeps what the job needs (all positive scores, or the top N unrated items)
-without writing the users x items matrix anywhere. Spark partitions the users
-and their ratings; numpy does the arithmetic inside each task. The matrix is
-broadcast in sparse form and densified once per Python worker.
+keeping only what the job needs (all positive scores, or the top N per row).
+Per-shard top-N lists are merged by one more ranking per row, which is exact:
+the top N of a union is the top N of the per-shard top Ns. Spark partitions
+the rows; numpy does the arithmetic inside each task; nothing the size of
+rows x items is ever written.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vinca.functions.ranking import global_position
+from vinca.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from vinca.session import ship_package
 
-# Weight rows that may be broadcast, and dense cells (items x terms) a worker
-# may hold: 64M doubles is 512 MB.
+# Weight rows one shard may hold, and dense cells (items x terms) a worker may
+# expand one shard to: 64M doubles is 512 MB.
 MAX_WEIGHT_ROWS = 5_000_000
 MAX_DENSE_CELLS = 64_000_000
-USERS_PER_BLOCK = 256
+# More shards than this and the shuffled path is taken instead.
+MAX_SHARDS = 64
+ROWS_PER_BLOCK = 256
 SCORE_DECIMALS = 9
 
 _DENSE_CACHE: dict[str, tuple] = {}
 _BROADCASTS: dict[str, object] = {}
 
 
-def broadcast_matrix(spark, matrix: "ItemMatrix"):
-    """One broadcast per matrix per application, however many jobs use it."""
-    key = f"{spark.sparkContext.applicationId}:{matrix.token}"
-    if key not in _BROADCASTS:
-        ship_package(spark)
-        _BROADCASTS[key] = spark.sparkContext.broadcast(matrix)
-    return _BROADCASTS[key]
-
-
 @dataclass
 class ItemMatrix:
-    """The weights in compressed sparse rows, items in ``row_pos`` order."""
+    """One shard of the weights in compressed sparse rows.
+
+    ``pos`` holds each item's position in the whole catalog (by ``row_pos``);
+    term columns are vocabulary ranks minus one.
+    """
 
+    pos: np.ndarray
     urls: np.ndarray
     row_pos: np.ndarray
     indptr: np.ndarray
@@ -56,13 +60,6 @@ class ItemMatrix:
     n_terms: int
     token: str = ""
 
-    def index_frame(self, spark) -> DataFrame:
-        """``(idx, url, row_pos)`` for the matrix rows; as small as the
-        matrix itself, so it is broadcast wherever it is joined."""
-        pdf = pd.DataFrame({"idx": np.arange(len(self.urls), dtype=np.int32),
-                            "url": self.urls, "row_pos": self.row_pos})
-        return F.broadcast(spark.createDataFrame(pdf, "idx int, url string, row_pos long"))
-
     def dense(self) -> np.ndarray:
         w = np.zeros((len(self.urls), self.n_terms), dtype=np.float64)
         rows = np.repeat(np.arange(len(self.urls)), np.diff(self.indptr))
@@ -70,143 +67,219 @@ class ItemMatrix:
         return w
 
 
-def item_matrix(catalog: DataFrame, vocabulary: DataFrame, weights: DataFrame,
-                max_rows: int = MAX_WEIGHT_ROWS, max_cells: int = MAX_DENSE_CELLS) -> ItemMatrix | None:
-    """Collect the weights as an ``ItemMatrix`` if they pass both size
-    checks; None otherwise, so the caller takes the shuffled path."""
-    n_rows = weights.limit(max_rows + 1).count()
-    n_items = catalog.limit(max_cells + 1).count()
-    n_terms = vocabulary.count()
-    if n_rows > max_rows or n_items * max(n_terms, 1) > max_cells:
-        return None
-    items = catalog.select("url", "row_pos").toPandas().sort_values("row_pos", kind="stable")
-    terms = vocabulary.select("term").toPandas()["term"].tolist()
-    w = weights.select("url", "term", "weight").toPandas()
-    item_idx = pd.Series(np.arange(len(items)), index=items["url"].to_numpy())
-    term_idx = pd.Series(np.arange(len(terms)), index=terms)
-    w["i"] = item_idx.reindex(w["url"]).to_numpy()
-    w["t"] = term_idx.reindex(w["term"]).to_numpy()
-    w = w.dropna(subset=["i", "t"]).sort_values(["i", "t"])
+@dataclass
+class ItemShards:
+    """The shards of the item matrix and a table from positions to items."""
+
+    shards: list[ItemMatrix]
+    index: DataFrame
+
+    def index_frame(self) -> DataFrame:
+        """``(idx, url, row_pos)``; broadcast when there is a single shard."""
+        return F.broadcast(self.index) if len(self.shards) == 1 else self.index
+
+
+def _matrix_from(pdf_items: pd.DataFrame, pdf_w: pd.DataFrame, n_terms: int) -> ItemMatrix:
+    """Build one shard from its items ``(pos, url, row_pos)`` and weights
+    ``(url, t, weight)``."""
+    items = pdf_items.sort_values("pos", kind="stable").reset_index(drop=True)
+    local = pd.Series(np.arange(len(items)), index=items["url"].to_numpy())
+    w = pdf_w.assign(i=local.reindex(pdf_w["url"]).to_numpy()).dropna(subset=["i"]).sort_values(["i", "t"])
     counts = np.bincount(w["i"].astype(np.int64), minlength=len(items))
-    indptr = np.concatenate([[0], np.cumsum(counts)])
-    return ItemMatrix(items["url"].to_numpy(dtype=object), items["row_pos"].to_numpy(dtype=np.int64),
-                      indptr, w["t"].to_numpy(dtype=np.int64), w["weight"].to_numpy(dtype=np.float64),
-                      len(terms), uuid.uuid4().hex)
+    return ItemMatrix(items["pos"].to_numpy(dtype=np.int64), items["url"].to_numpy(dtype=object),
+                      items["row_pos"].to_numpy(dtype=np.int64),
+                      np.concatenate([[0], np.cumsum(counts)]), w["t"].to_numpy(dtype=np.int64),
+                      w["weight"].to_numpy(dtype=np.float64), n_terms, uuid.uuid4().hex)
 
 
-def _dense(bc) -> tuple:
-    """The densified matrix, built once per worker for each shipped matrix."""
-    m: ItemMatrix = bc.value
-    key = m.token
-    if key not in _DENSE_CACHE:
-        index = {u: i for i, u in enumerate(m.urls)}
-        _DENSE_CACHE.clear()
-        _DENSE_CACHE[key] = (m.dense(), index, m.urls, m.row_pos)
-    return _DENSE_CACHE[key]
+def term_columns(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(url, t, weight)`` with ``t`` the term's column (vocabulary rank - 1).
+    The vocabulary is bounded by its size parameter, so it is broadcast."""
+    cols = vocabulary.select("term", (F.col("rank") - 1).cast("int").alias("t"))
+    return weights.join(F.broadcast(cols), "term").select("url", "t", "weight")
 
 
-def _block_scores(pdf: pd.DataFrame, w: np.ndarray, index: dict) -> tuple[np.ndarray, list]:
-    """Scores (users x items) for a block and each user's rated item indices.
+def item_shards(catalog: DataFrame, vocabulary: DataFrame, weights: DataFrame,
+                max_rows: int = MAX_WEIGHT_ROWS, max_cells: int = MAX_DENSE_CELLS,
+                max_shards: int = MAX_SHARDS) -> ItemShards | None:
+    """Cut the weights into shards that each pass both size checks; None when
+    more than ``max_shards`` would be needed, so the caller shuffles instead.
 
-    Each user's ratings are contiguous, so the profiles are segment sums of
-    the rated items' weight rows.
+    Shards are contiguous ranges of catalog positions; each is collected and
+    built on its own, so the driver holds at most one shard at a time.
     """
-    rated = [np.fromiter((index[x] for x in urls), dtype=np.int64, count=len(urls))
-             for urls in pdf["urls"]]
-    lengths = np.fromiter((len(r) for r in rated), dtype=np.int64, count=len(rated))
-    cols = np.concatenate(rated) if rated else np.zeros(0, dtype=np.int64)
-    vals = np.concatenate([np.asarray(v, dtype=np.float64) for v in pdf["values"]]) \
-        if len(pdf) else np.zeros(0)
-    profiles = np.zeros((len(pdf), w.shape[1]))
-    nonempty = lengths > 0
-    if cols.size:
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])[nonempty]
-        profiles[nonempty] = np.add.reduceat(vals[:, None] * w[cols], starts, axis=0)
-    profiles /= pdf["d"].to_numpy(dtype=np.float64)[:, None]
-    return profiles @ w.T, rated
-
-
-def _blocks(batches, bc):
-    w, index, urls, row_pos = _dense(bc)
-    for pdf in batches:
-        for start in range(0, len(pdf), USERS_PER_BLOCK):
-            block = pdf.iloc[start:start + USERS_PER_BLOCK]
-            scores, rated = _block_scores(block, w, index)
-            yield block, scores, rated, urls, row_pos
+    spark = catalog.sparkSession
+    n_terms = vocabulary.count()
+    n_items = catalog.count()
+    n_rows = weights.count()
+    if n_items == 0:
+        return None
+    rows_per_item = max(n_rows / n_items, 1.0)
+    per_shard = max(1, min(max_cells // max(n_terms, 1), int(max_rows / rows_per_item)))
+    n_shards = math.ceil(n_items / per_shard)
+    if n_shards > max_shards:
+        return None
+    w = term_columns(weights, vocabulary)
+    if n_shards == 1:
+        items = catalog.select("url", "row_pos").toPandas()
+        items = items.sort_values("row_pos", kind="stable").reset_index(drop=True)
+        items["pos"] = np.arange(len(items))
+        shard = _matrix_from(items, w.toPandas(), n_terms)
+        index = spark.createDataFrame(
+            pd.DataFrame({"idx": shard.pos.astype(np.int64), "url": shard.urls, "row_pos": shard.row_pos}),
+            "idx long, url string, row_pos long")
+        return ItemShards([shard], index)
+    positioned = global_position(catalog.select("url", "row_pos"), [F.col("row_pos")], "pos", start=0)
+    positioned = positioned.withColumn("shard", (F.col("pos") / per_shard).cast("long"))
+    shards = []
+    for s in range(n_shards):
+        part = positioned.where(F.col("shard") == s)
+        items = part.select("pos", "url", "row_pos").toPandas()
+        shard_w = w.join(part.select("url"), "url", "left_semi").toPandas()
+        shards.append(_matrix_from(items, shard_w, n_terms))
+    index = positioned.select(F.col("pos").alias("idx"), "url", "row_pos")
+    return ItemShards(shards, index)
+
+
+def broadcast_matrix(spark, matrix: ItemMatrix):
+    """One broadcast per shard per application, however many jobs use it."""
+    key = f"{spark.sparkContext.applicationId}:{matrix.token}"
+    if key not in _BROADCASTS:
+        ship_package(spark)
+        _BROADCASTS[key] = spark.sparkContext.broadcast(matrix)
+    return _BROADCASTS[key]
+
+
+def dense_shard(bc) -> tuple:
+    """The shard densified, with a url -> column map; once per worker."""
+    m: ItemMatrix = bc.value
+    if m.token not in _DENSE_CACHE:
+        _DENSE_CACHE.clear()
+        _DENSE_CACHE[m.token] = (m.dense(), {u: i for i, u in enumerate(m.urls)}, m)
+    return _DENSE_CACHE[m.token]
+
+
+def row_vectors(pdf: pd.DataFrame, n_terms: int, scale: np.ndarray | None = None) -> np.ndarray:
+    """Dense rows from the ``t`` (columns) and ``v`` (values) array columns."""
+    out = np.zeros((len(pdf), n_terms))
+    for r, (t, v) in enumerate(zip(pdf["t"], pdf["v"])):
+        if t is not None and len(t):
+            out[r, np.asarray(t, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
+    if scale is not None:
+        out /= scale[:, None]
+    return out
 
 
 def top_positions(scores: np.ndarray, row_pos: np.ndarray, n: int, excluded: list) -> list:
     """Per row of ``scores``, the column indices of its first ``n`` entries
     by score rounded to ``SCORE_DECIMALS`` (descending), then ``row_pos``
-    (descending), skipping each row's ``excluded`` columns.
+    (descending), skipping each row's ``excluded`` columns and any column
+    whose score is ``-inf``.
 
     A partition step finds each row's n-th largest rounded score; only the
     entries at or above it (ties at the cut included) are sorted.
     """
     keys = np.round(scores, SCORE_DECIMALS)
     for u, ex in enumerate(excluded):
-        keys[u, ex] = -np.inf
+        if len(ex):
+            keys[u, ex] = -np.inf
     n_cols = keys.shape[1]
     take = min(n, n_cols)
-    cut = np.partition(keys, n_cols - take, axis=1)[:, n_cols - take] if take else None
     out = []
+    if take == 0:
+        return [np.zeros(0, dtype=np.int64) for _ in range(keys.shape[0])]
+    cut = np.partition(keys, n_cols - take, axis=1)[:, n_cols - take]
     for u in range(keys.shape[0]):
-        cand = np.nonzero((keys[u] >= cut[u]) & np.isfinite(keys[u]))[0] if take else np.array([], int)
-        order = cand[np.lexsort((-row_pos[cand], -keys[u, cand]))][:n]
-        out.append(order)
-    return out
-
-
-def _top_n_block(block, scores, rated, urls, row_pos, top_n):
-    out = []
-    uids = block["user_id"].to_numpy()
-    for u, order in enumerate(top_positions(scores, row_pos, top_n, rated)):
-        for r, j in enumerate(order, start=1):
-            out.append((int(uids[u]), r, urls[j], float(scores[u, j]), int(row_pos[j])))
+        cand = np.nonzero((keys[u] >= cut[u]) & np.isfinite(keys[u]))[0]
+        out.append(cand[np.lexsort((-row_pos[cand], -keys[u, cand]))][:n])
     return out
 
 
-def top_n_blocked(per_user: DataFrame, matrix: ItemMatrix, top_n: int) -> DataFrame:
-    """``(user_id, rank, url, score, row_pos)`` from ``per_user`` rows
-    ``(user_id, urls, values, d)`` (a user's rated catalog urls, ratings and
-    score divisor)."""
-    bc = broadcast_matrix(per_user.sparkSession, matrix)
-
-    def run(batches):
-        for block, scores, rated, urls, row_pos in _blocks(batches, bc):
-            rows = _top_n_block(block, scores, rated, urls, row_pos, top_n)
-            yield pd.DataFrame(rows, columns=["user_id", "rank", "url", "score", "row_pos"])
-
-    return per_user.mapInPandas(
-        run, "user_id long, rank int, url string, score double, row_pos long")
-
-
-def scores_blocked(per_user: DataFrame, matrix: ItemMatrix, exclude_rated: bool) -> DataFrame:
-    """``(user_id, url, row_pos, score)`` for every positive score.
-
-    Workers emit item positions; urls are attached by a broadcast join.
-    """
-    spark = per_user.sparkSession
-    bc = broadcast_matrix(spark, matrix)
-
-    def run(batches):
-        for block, scores, rated, _, _ in _blocks(batches, bc):
-            if exclude_rated:
-                for u, r in enumerate(rated):
-                    scores[u, r] = 0.0
-            uu, jj = np.nonzero(scores > 0)
-            uids = block["user_id"].to_numpy()
-            yield pd.DataFrame({"user_id": uids[uu], "idx": jj.astype(np.int32), "score": scores[uu, jj]})
-
-    scored = per_user.mapInPandas(run, "user_id long, idx int, score double")
-    return scored.join(matrix.index_frame(spark), "idx").select("user_id", "url", "row_pos", "score")
+def user_vectors(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, divisor: DataFrame,
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``(user_id, t, v, rated)``: each user's profile as term columns and
+    values (already divided by the user's divisor) and the rated catalog urls.
 
-
-def ratings_per_user(known: DataFrame, divisor: DataFrame) -> DataFrame:
-    """``(user_id, urls, values, d)``: each user's known ratings as arrays.
-
-    A user's arrays hold at most one entry per catalog item.
+    Ratings are combined with the weights map-side before the shuffle; a
+    profile has at most one entry per vocabulary term.
     """
-    return (known.groupBy("user_id")
-            .agg(F.collect_list("item_url").alias("urls"), F.collect_list("value").alias("values"))
-            .join(divisor, "user_id"))
+    w, _ = broadcast_if_small(term_columns(weights, vocabulary).withColumnRenamed("url", "item_url"),
+                              broadcast_rows)
+    summed = (known.select("user_id", "item_url", "value").join(w, "item_url")
+              .groupBy("user_id", "t").agg(F.sum(F.col("value") * F.col("weight")).alias("s")))
+    profiles = summed.groupBy("user_id").agg(F.collect_list("t").alias("t"), F.collect_list("s").alias("s"))
+    rated = known.groupBy("user_id").agg(F.collect_list("item_url").alias("rated"))
+    return (rated.join(divisor, "user_id").join(profiles, "user_id", "left")
+            .select("user_id", "t",
+                    F.transform(F.col("s"), lambda x: x / F.col("d")).alias("v"), "rated"))
+
+
+def _scored_blocks(batches, bc):
+    w, index, m = dense_shard(bc)
+    for pdf in batches:
+        for start in range(0, len(pdf), ROWS_PER_BLOCK):
+            block = pdf.iloc[start:start + ROWS_PER_BLOCK]
+            yield block, row_vectors(block, m.n_terms) @ w.T, index, m
+
+
+def _local(urls, index) -> np.ndarray:
+    if urls is None:
+        return np.zeros(0, dtype=np.int64)
+    return np.asarray([index[u] for u in urls if u in index], dtype=np.int64)
+
+
+def top_n_blocked(users: DataFrame, shards: ItemShards, top_n: int) -> DataFrame:
+    """``(user_id, rank, url, score, row_pos)`` from ``user_vectors`` rows:
+    each user's first ``top_n`` unrated items, zero scores included."""
+    spark = users.sparkSession
+    parts = []
+    for shard in shards.shards:
+        bc = broadcast_matrix(spark, shard)
+
+        def run(batches, bc=bc):
+            for block, scores, index, m in _scored_blocks(batches, bc):
+                rated = [_local(r, index) for r in block["rated"]]
+                uids = block["user_id"].to_numpy()
+                rows = [(int(uids[u]), int(m.pos[j]), float(scores[u, j]), int(m.row_pos[j]))
+                        for u, order in enumerate(top_positions(scores, m.row_pos, top_n, rated))
+                        for j in order]
+                yield pd.DataFrame(rows, columns=["user_id", "idx", "score", "row_pos"])
+
+        parts.append(users.mapInPandas(run, "user_id long, idx long, score double, row_pos long"))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    order = [F.round("score", SCORE_DECIMALS).desc(), F.col("row_pos").desc()]
+    ranked = (merged.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
+              .where(F.col("rank") <= top_n))
+    urls = shards.index_frame().select("idx", "url")
+    return ranked.join(urls, "idx").select("user_id", F.col("rank").cast("int"), "url", "score", "row_pos")
+
+
+def scores_blocked(users: DataFrame, shards: ItemShards, exclude_rated: bool) -> DataFrame:
+    """``(user_id, url, row_pos, score)`` for every positive score."""
+    spark = users.sparkSession
+    parts = []
+    for shard in shards.shards:
+        bc = broadcast_matrix(spark, shard)
+
+        def run(batches, bc=bc):
+            for block, scores, index, m in _scored_blocks(batches, bc):
+                if exclude_rated:
+                    for u, r in enumerate(block["rated"]):
+                        scores[u, _local(r, index)] = 0.0
+                uu, jj = np.nonzero(scores > 0)
+                uids = block["user_id"].to_numpy()
+                yield pd.DataFrame({"user_id": uids[uu], "idx": m.pos[jj], "score": scores[uu, jj]})
+
+        parts.append(users.mapInPandas(run, "user_id long, idx long, score double"))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return merged.join(shards.index_frame(), "idx").select("user_id", "url", "row_pos", "score")
+
+
+def item_vectors(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(url, t, v)``: each item's weights as term columns and values."""
+    return (term_columns(weights, vocabulary).groupBy("url")
+            .agg(F.collect_list("t").alias("t"), F.collect_list("weight").alias("v")))
