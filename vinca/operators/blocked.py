@@ -1,10 +1,13 @@
 """Blocked scoring against the catalog's item x term matrix.
 
-Rows of a DataFrame carry their own sparse term vectors: a user carries the
-profile ``p(u, t) = sum_i r(u, i) w(i, t) / d(u)`` (computed by Spark, at most
-one entry per vocabulary term), an item carries its weights. The item matrix
-is cut into shards that each pass a size check; every shard is broadcast once
-and each task scores a block of rows against it with one matrix product::
+The item matrix is cut into shards that each pass a size check; every shard
+is broadcast once and each task scores a block of rows against it with one
+matrix product. With several shards, rows carry their own sparse term vectors:
+a user carries the profile ``p(u, t) = sum_i r(u, i) w(i, t) / d(u)``
+(aggregated by Spark, at most one entry per vocabulary term), an item its
+weights. With a single shard, which then holds every item, a user row carries
+only its rated urls and ratings and an item row its url, and the worker builds
+the vectors from the shard::
 
     S = P W_shard^T          (rows x shard items, zeros included)
 
@@ -195,6 +198,18 @@ def top_positions(scores: np.ndarray, row_pos: np.ndarray, n: int, excluded: lis
     return out
 
 
+def user_rows(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, divisor: DataFrame,
+              shards: "ItemShards", broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The rows a scoring pass needs per user: with a single shard, the rated
+    urls, their ratings and the divisor (the worker sums the profile from the
+    shard); with several, the profile itself (``user_vectors``)."""
+    if len(shards.shards) > 1:
+        return user_vectors(known, weights, vocabulary, divisor, broadcast_rows)
+    return (known.groupBy("user_id")
+            .agg(F.collect_list("item_url").alias("rated"), F.collect_list("value").alias("values"))
+            .join(divisor, "user_id"))
+
+
 def user_vectors(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, divisor: DataFrame,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``(user_id, t, v, rated)``: each user's profile as term columns and
@@ -214,12 +229,37 @@ def user_vectors(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, di
                     F.transform(F.col("s"), lambda x: x / F.col("d")).alias("v"), "rated"))
 
 
+def _block_vectors(block: pd.DataFrame, w: np.ndarray, index: dict) -> np.ndarray:
+    """Dense term vectors for a block of rows.
+
+    Rows carry either their own vector (``t``, ``v``), or, when the matrix is
+    a single shard holding every item, what the worker can build it from:
+    an item row its ``url`` (its own matrix row), a user row the ``rated``
+    urls with their ``values`` and divisor ``d`` (a segment sum of the rated
+    items' rows).
+    """
+    if "t" in block.columns:
+        return row_vectors(block, w.shape[1])
+    if "values" not in block.columns:
+        return w[np.fromiter((index[u] for u in block["url"]), dtype=np.int64, count=len(block))]
+    rated = [_local(r, index) for r in block["rated"]]
+    lengths = np.fromiter((len(r) for r in rated), dtype=np.int64, count=len(rated))
+    out = np.zeros((len(block), w.shape[1]))
+    if lengths.sum():
+        cols = np.concatenate(rated)
+        vals = np.concatenate([np.asarray(v, dtype=np.float64) for v in block["values"]])
+        nonempty = lengths > 0
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])[nonempty]
+        out[nonempty] = np.add.reduceat(vals[:, None] * w[cols], starts, axis=0)
+    return out / block["d"].to_numpy(dtype=np.float64)[:, None]
+
+
 def _scored_blocks(batches, bc):
     w, index, m = dense_shard(bc)
     for pdf in batches:
         for start in range(0, len(pdf), ROWS_PER_BLOCK):
             block = pdf.iloc[start:start + ROWS_PER_BLOCK]
-            yield block, row_vectors(block, m.n_terms) @ w.T, index, m
+            yield block, _block_vectors(block, w, index) @ w.T, index, m
 
 
 def _local(urls, index) -> np.ndarray:
@@ -279,6 +319,15 @@ def scores_blocked(users: DataFrame, shards: ItemShards, exclude_rated: bool) ->
     return merged.join(shards.index_frame(), "idx").select("user_id", "url", "row_pos", "score")
 
 
+def item_rows(weights: DataFrame, vocabulary: DataFrame, shards: "ItemShards") -> DataFrame:
+    """``(idx, url[, t, v])``: every item with terms and its catalog position;
+    with several shards each row also carries its weight vector."""
+    index = shards.index_frame().select("idx", "url")
+    if len(shards.shards) > 1:
+        return item_vectors(weights, vocabulary).join(index, "url")
+    return weights.select("url").distinct().join(index, "url")
+
+
 def item_vectors(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``(url, t, v)``: each item's weights as term columns and values."""
     return (term_columns(weights, vocabulary).groupBy("url")
