@@ -80,3 +80,14 @@ def test_init_store_twice_and_after_partial_write(spark):
     assert wrote == {"accounts": False, "interactions": True, "catalog": True}
     assert [r["username"] for r in store.read_store_table(spark, other, "accounts").collect()] == ["kept"]
     assert store.read_store_table(spark, other, "catalog").count() == 2
+
+
+def test_append_new_appends_each_key_once(spark):
+    root = tempfile.mkdtemp(prefix="vinca-log-")
+    path = f"{root}/views"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "seq long, item_url string")
+    store.append_new(spark, rows, path, "seq")
+    store.append_new(spark, rows, path, "seq")
+    more = spark.createDataFrame([(2, "b"), (3, "c")], "seq long, item_url string")
+    store.append_new(spark, more, path, "seq")
+    assert sorted(r["seq"] for r in spark.read.parquet(path).collect()) == [1, 2, 3]

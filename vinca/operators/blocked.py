@@ -320,12 +320,12 @@ def scores_blocked(users: DataFrame, shards: ItemShards, exclude_rated: bool) ->
 
 
 def item_rows(weights: DataFrame, vocabulary: DataFrame, shards: "ItemShards") -> DataFrame:
-    """``(idx, url[, t, v])``: every item with terms and its catalog position;
-    with several shards each row also carries its weight vector."""
-    index = shards.index_frame().select("idx", "url")
+    """``(idx, url[, t, v])``: items and their catalog positions; with several
+    shards each row also carries its weight vector (items with terms only)."""
     if len(shards.shards) > 1:
-        return item_vectors(weights, vocabulary).join(index, "url")
-    return weights.select("url").distinct().join(index, "url")
+        return item_vectors(weights, vocabulary).join(shards.index.select("idx", "url"), "url")
+    # Items without terms have an all-zero row in the shard and score nothing.
+    return shards.index.select("idx", "url")
 
 
 def item_vectors(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -84,6 +84,14 @@ def latest_per_pair(rows: DataFrame, order: list[str] = ("ts", "seq"),
             .select(*keys, *[F.col("_r." + c).alias(c) for c in others]))
 
 
+def user_ratings(current: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """``(user_id, item_url, value, ts, seq)``: current ratings, for the
+    ``users`` given (a table with ``user_id``) or for everyone."""
+    if users is None:
+        return current
+    return current.join(users.select("user_id"), "user_id", "left_semi")
+
+
 def known_ratings(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Current ratings of items in the catalog."""
     return current.join(catalog.select(F.col("url").alias("item_url")), "item_url", "left_semi")

@@ -12,6 +12,7 @@ from vinca.plans.catalog import CLEANED_CATALOG_SQL, ITEMS_BY_NAME_SQL
 from vinca.plans.model import LIVE_FEATURES_SQL
 from vinca.plans.recommender import CURRENT_RATINGS_CTE, recommend_sql
 from vinca.session import fresh_dir, write_snapshot
+from vinca.sources import store
 from vinca.sources.tables import read_table
 
 
@@ -90,37 +91,26 @@ def log_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     views = rt.accepted_views(_classified(spark, tables_dir))
     log_path = fresh_dir(spark, "interaction_log")
-    append_new(spark, views, log_path, "seq")
+    store.append_new(spark, views, log_path, "seq")
     return spark.read.parquet(log_path)
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
-    """Append the rows whose ``key`` is not yet in the table at ``path``."""
-    try:
-        existing = spark.read.parquet(path).select(key)
-    except Exception:
-        existing = None
-    fresh = rows if existing is None else rows.join(existing, key, "left_anti")
-    fresh.write.mode("append").parquet(path)
-
-
 def record_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply incoming ratings in batch.
 
     Rejected events go to a quarantine table with their status, accepted ones
-    are appended to an interaction log, and the new current ratings are
-    written as a fresh snapshot, which is returned.
+    are appended to an interaction log (each seq once), and the new current
+    ratings are written as a fresh snapshot, which is returned.
     """
     classified = _classified(spark, tables_dir).where(F.col("interaction_type") == "rating")
-    store = fresh_dir(spark, "ratings_store")
-    classified.where(F.col("status") != rt.OK).write.parquet(f"{store}/quarantine")
-    accepted = classified.where(F.col("status") == rt.OK)
-    accepted.select("seq", "ts", "user_id", "item_url", "interaction_type", "value") \
-        .write.mode("append").parquet(f"{store}/interaction_log")
-    appended = spark.read.parquet(f"{store}/interaction_log")
+    root = fresh_dir(spark, "ratings_store")
+    classified.where(F.col("status") != rt.OK).write.parquet(f"{root}/quarantine")
+    accepted = (classified.where(F.col("status") == rt.OK)
+                .select("seq", "ts", "user_id", "item_url", "interaction_type", "value"))
+    store.append_new(spark, accepted, f"{root}/interaction_log", "seq")
+    appended = spark.read.parquet(f"{root}/interaction_log")
     snapshot = rt.upsert_ratings(read_table(spark, tables_dir, "interaction_log"), appended)
-    snapshot.write.parquet(f"{store}/current_ratings")
-    return spark.read.parquet(f"{store}/current_ratings")
+    return write_snapshot(snapshot, "current_ratings")
 
 
 def register_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

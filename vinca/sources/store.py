@@ -64,3 +64,11 @@ def init_store(spark: SparkSession, root: str, games: DataFrame) -> dict[str, bo
 
 def read_store_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}")
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
+    """Append to the table at ``path`` the rows whose ``key`` it does not hold
+    yet, so replaying the same rows appends nothing."""
+    if table_committed(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti")
+    rows.write.mode("append").parquet(path)
