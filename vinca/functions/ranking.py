@@ -59,3 +59,18 @@ def rank_rows(df: DataFrame, partition: list[str], order: list[Column], n: int |
     if n is not None:
         ranked = ranked.where(F.col(name) <= n)
     return ranked
+
+
+def position_within(df: DataFrame, key: str, order: list[Column], name: str = "pos") -> DataFrame:
+    """Add ``name``: the 1-based place of each row within its ``key`` group in
+    ``order`` (a total order within the group).
+
+    Rows are numbered globally by ``(key, order)`` with range partitioning, so
+    a group holding a large share of the rows is split across tasks; a row's
+    place is its global number minus its group's first number.
+    """
+    numbered = global_position(df, [F.col(key)] + list(order), "_g")
+    first = numbered.groupBy(key).agg(F.min("_g").alias("_first"))
+    return (numbered.join(first, key)
+            .withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int"))
+            .drop("_g", "_first"))

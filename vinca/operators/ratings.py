@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinca.functions.numbers import all_decimal_digits, ascii_digits, with_decimal_literal
-from vinca.functions.ranking import global_position
+from vinca.functions.ranking import global_position, position_within
 
 OK = "ok"
 NOT_A_NUMBER = "not_a_number"
@@ -133,12 +133,15 @@ def resolve_items(names: DataFrame, name_index: DataFrame, name_col: str = "item
 
 def rating_history(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each user's current ratings of catalog items with title and icon,
-    newest first: ``pos`` orders by ``ts`` then ``seq``, both descending."""
+    newest first: ``pos`` orders by ``ts`` then ``seq``, both descending.
+
+    Positions come from a global range-partitioned numbering, so a user with
+    a large share of all ratings does not land in one task.
+    """
     items = catalog.select(F.col("url").alias("item_url"), "name", "icon_url")
-    w = Window.partitionBy("user_id").orderBy(F.col("ts").desc(), F.col("seq").desc())
-    return (current.join(items, "item_url")
-            .withColumn("pos", F.row_number().over(w).cast("int"))
-            .select("user_id", "pos", "item_url", "value", "ts", "name", "icon_url"))
+    kept = current.join(items, "item_url")
+    ranked = position_within(kept, "user_id", [F.col("ts").desc(), F.col("seq").desc()], "pos")
+    return ranked.select("user_id", "pos", "item_url", "value", "ts", "name", "icon_url")
 
 
 def classify_events(events: DataFrame, accounts: DataFrame, name_index: DataFrame) -> DataFrame:
