@@ -9,7 +9,6 @@ further shuffle.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -102,8 +101,3 @@ def fit_model(catalog: DataFrame, features: DataFrame, stop_words=ENGLISH_STOP_W
     if not vocab.take(1):
         raise EmptyVocabularyError("the vocabulary is empty: no item has a usable term")
     return ContentModel(catalog, vocab, tfidf_weights(counts, vocab), n_items, counts)
-
-
-def idf_value(n_items: int, df: int) -> float:
-    """The smoothed IDF of a term found in ``df`` of ``n_items`` items."""
-    return math.log((1 + n_items) / (1 + df)) + 1

@@ -27,6 +27,7 @@ def fit(spark: SparkSession, games: DataFrame, legacy: bool = False,
     """
     if max_terms is None:
         max_terms = 5000 if legacy else 2000
+    cat.require_columns(games)
     catalog = cat.dedupe_catalog(games)
     model = feat.fit_model(catalog, _features(catalog, legacy), stop_words, max_terms)
     if save:

@@ -7,8 +7,10 @@ so that lost executors and restarted streams find what was written.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -88,9 +90,6 @@ def ship_package(spark: SparkSession) -> None:
     On a cluster the package is installed on the executors or submitted with
     ``--py-files``, and nothing is shipped from here.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED or not sc.master.startswith("local"):
