@@ -33,13 +33,15 @@ from vinca.functions.ranking import global_position
 from vinca.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from vinca.session import ship_package
 
-# Weight rows one shard may hold, and dense cells (items x terms) a worker may
-# expand one shard to: 64M doubles is 512 MB.
+# Weight rows one shard may hold, and dense cells (items x terms) a Python
+# worker may expand one shard to: 32M doubles is 256 MB per worker, and an
+# executor runs one worker per core.
 MAX_WEIGHT_ROWS = 5_000_000
-MAX_DENSE_CELLS = 64_000_000
+MAX_DENSE_CELLS = 32_000_000
 # More shards than this and the shuffled path is taken instead.
 MAX_SHARDS = 64
 ROWS_PER_BLOCK = 256
+KEPT_BROADCASTS = 8
 SCORE_DECIMALS = 9
 
 _DENSE_CACHE: dict[str, tuple] = {}
@@ -145,11 +147,19 @@ def item_shards(catalog: DataFrame, vocabulary: DataFrame, weights: DataFrame,
 
 
 def broadcast_matrix(spark, matrix: ItemMatrix):
-    """One broadcast per shard per application, however many jobs use it."""
+    """One broadcast per shard per application, however many jobs use it.
+
+    The most recent ``KEPT_BROADCASTS`` stay registered; older ones are
+    unpersisted from the executors (they are sent again if still used).
+    """
     key = f"{spark.sparkContext.applicationId}:{matrix.token}"
-    if key not in _BROADCASTS:
+    if key in _BROADCASTS:
+        _BROADCASTS[key] = _BROADCASTS.pop(key)
+    else:
         ship_package(spark)
         _BROADCASTS[key] = spark.sparkContext.broadcast(matrix)
+        while len(_BROADCASTS) > KEPT_BROADCASTS:
+            _BROADCASTS.pop(next(iter(_BROADCASTS))).unpersist()
     return _BROADCASTS[key]
 
 
