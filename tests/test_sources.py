@@ -74,8 +74,11 @@ def test_init_store_twice_and_after_partial_write(spark):
     assert store.read_store_table(spark, root, "accounts").count() == 0
 
     other = tempfile.mkdtemp(prefix="vinca-store-")
-    spark.createDataFrame([(7, "kept", None)], store.ACCOUNTS_SCHEMA).write.parquet(f"{other}/accounts")
-    os.makedirs(f"{other}/catalog/_temporary")
+    kept = spark.createDataFrame([(7, "kept", None)], store.ACCOUNTS_SCHEMA)
+    assert store.write_if_absent(kept, f"{other}/accounts")
+    # A catalog write that stopped before its commit marker.
+    spark.createDataFrame([(9, "stale", "x")], "row_pos long, url string, name string") \
+        .write.parquet(f"{other}/catalog/attempt-stopped")
     wrote = store.init_store(spark, other, games)
     assert wrote == {"accounts": False, "interactions": True, "catalog": True}
     assert [r["username"] for r in store.read_store_table(spark, other, "accounts").collect()] == ["kept"]
@@ -91,3 +94,23 @@ def test_append_new_appends_each_key_once(spark):
     more = spark.createDataFrame([(2, "b"), (3, "c")], "seq long, item_url string")
     store.append_new(spark, more, path, "seq")
     assert sorted(r["seq"] for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
+def test_write_once_never_replaces_or_deletes(spark):
+    from vinca.sources import files
+    from vinca.streaming.common import read_batches, write_batch
+    root = tempfile.mkdtemp(prefix="vinca-once-")
+    first = spark.createDataFrame([(1,)], "x long")
+    second = spark.createDataFrame([(2,)], "x long")
+    write_batch(first, root, "out", 0)
+    write_batch(second, root, "out", 0)
+    write_batch(second, root, "out", 1)
+    rows = sorted((r["x"], r["batch_id"]) for r in read_batches(spark, root, "out", "x long").collect())
+    assert rows == [(1, 0), (2, 1)]
+    # An attempt without a marker is left in place and never read.
+    second.write.parquet(f"{root}/out/batch_id=2/attempt-stopped")
+    assert files.committed_path(spark, f"{root}/out/batch_id=2") is None
+    assert len(read_batches(spark, root, "out", "x long").collect()) == 2
+    assert os.path.isdir(f"{root}/out/batch_id=2/attempt-stopped")
+    assert files.create_once(spark, f"{root}/flag", "a") and not files.create_once(spark, f"{root}/flag", "b")
+    assert files.read_text(spark, f"{root}/flag") == "a"

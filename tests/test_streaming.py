@@ -17,6 +17,7 @@ from vinca.streaming import assistant as s_asst
 from vinca.streaming import camera as s_cam
 from vinca.streaming import ratings as s_rt
 from vinca.streaming import recommendations as s_rec
+from vinca.streaming.common import read_batches
 
 
 def split_delivery(spark, tables_dir, name, parts=6, seed=7):
@@ -74,7 +75,7 @@ def test_ingest_stream_equals_batch(spark, tables_dir):
     got = s_rt.read_ingested(spark, root)
     want = rt.classify_events(read_table(spark, tables_dir, "incoming_events"), accounts, index)
     assert bag(got.collect()) == bag(want.select(*got.columns).collect())
-    log = spark.read.parquet(f"{root}/interaction_log")
+    log = read_batches(spark, root, "interaction_log", "seq long")
     assert log.count() == log.select("seq").distinct().count()
 
 

@@ -1,9 +1,9 @@
 """The table store: accounts, interactions and the raw catalog under one root.
 
-Each table is a Parquet folder. A table counts as present only when its
-folder holds the ``_SUCCESS`` marker Spark writes on commit, so a write that
-stopped part-way is redone on the next run, and a finished table is never
-touched again.
+Each table is written once (see ``vinca.sources.files``): a table counts as
+present only when its commit marker exists, so a write that stopped part-way
+is made again on the next run, a committed table is never touched again, and
+nothing is deleted.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vinca.sources import files
+
 ACCOUNTS_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("username", T.StringType()),
@@ -26,28 +28,10 @@ INTERACTIONS_SCHEMA = T.StructType([
 ])
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def table_committed(spark: SparkSession, path: str) -> bool:
-    """True when a finished write left its commit marker in ``path``."""
-    fs, p = _fs_path(spark, path + "/_SUCCESS")
-    return bool(fs.exists(p))
-
-
 def write_if_absent(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless a committed table is there already.
-
-    A folder without the commit marker is left over from a stopped write and
-    is replaced. Returns True when it wrote.
-    """
-    if table_committed(df.sparkSession, path):
-        return False
-    df.write.mode("overwrite").parquet(path)
-    return True
+    """Write ``df`` as the table at ``path`` unless one is committed there.
+    Returns True when it wrote."""
+    return files.write_once(df, path)
 
 
 def init_store(spark: SparkSession, root: str, games: DataFrame) -> dict[str, bool]:
@@ -63,12 +47,13 @@ def init_store(spark: SparkSession, root: str, games: DataFrame) -> dict[str, bo
 
 
 def read_store_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}")
+    return files.read_committed(spark, f"{root}/{name}")
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
-    """Append to the table at ``path`` the rows whose ``key`` it does not hold
-    yet, so replaying the same rows appends nothing."""
-    if table_committed(spark, path):
+    """Append to the table at ``path`` (a folder of appended parts) the rows
+    whose ``key`` it does not hold yet, so replaying the same rows appends
+    nothing."""
+    if files.exists(spark, path):
         rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti")
     rows.write.mode("append").parquet(path)
