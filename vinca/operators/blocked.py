@@ -39,7 +39,7 @@ from vinca.session import ship_package
 MAX_WEIGHT_ROWS = 5_000_000
 MAX_DENSE_CELLS = 32_000_000
 # More shards than this and the shuffled path is taken instead.
-MAX_SHARDS = 64
+MAX_SHARDS = 256
 ROWS_PER_BLOCK = 256
 KEPT_BROADCASTS = 8
 SCORE_DECIMALS = 9
