@@ -172,14 +172,12 @@ def dense_shard(bc) -> tuple:
     return _DENSE_CACHE[m.token]
 
 
-def row_vectors(pdf: pd.DataFrame, n_terms: int, scale: np.ndarray | None = None) -> np.ndarray:
+def row_vectors(pdf: pd.DataFrame, n_terms: int) -> np.ndarray:
     """Dense rows from the ``t`` (columns) and ``v`` (values) array columns."""
     out = np.zeros((len(pdf), n_terms))
     for r, (t, v) in enumerate(zip(pdf["t"], pdf["v"])):
         if t is not None and len(t):
             out[r, np.asarray(t, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
-    if scale is not None:
-        out /= scale[:, None]
     return out
 
 
@@ -279,8 +277,12 @@ def _local(urls, index) -> np.ndarray:
 
 
 def top_n_blocked(users: DataFrame, shards: ItemShards, top_n: int) -> DataFrame:
-    """``(user_id, rank, url, score, row_pos)`` from ``user_vectors`` rows:
-    each user's first ``top_n`` unrated items, zero scores included."""
+    """``(user_id, rank, url, score, row_pos)`` from ``user_rows`` rows: each
+    user's first ``top_n`` unrated items, zero scores included.
+
+    With one shard the worker's order is final; with several, the per-shard
+    lists are ranked once more per user.
+    """
     spark = users.sparkSession
     parts = []
     for shard in shards.shards:
@@ -290,20 +292,22 @@ def top_n_blocked(users: DataFrame, shards: ItemShards, top_n: int) -> DataFrame
             for block, scores, index, m in _scored_blocks(batches, bc):
                 rated = [_local(r, index) for r in block["rated"]]
                 uids = block["user_id"].to_numpy()
-                rows = [(int(uids[u]), int(m.pos[j]), float(scores[u, j]), int(m.row_pos[j]))
+                rows = [(int(uids[u]), rank, int(m.pos[j]), float(scores[u, j]), int(m.row_pos[j]))
                         for u, order in enumerate(top_positions(scores, m.row_pos, top_n, rated))
-                        for j in order]
-                yield pd.DataFrame(rows, columns=["user_id", "idx", "score", "row_pos"])
-
-        parts.append(users.mapInPandas(run, "user_id long, idx long, score double, row_pos long"))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    order = [F.round("score", SCORE_DECIMALS).desc(), F.col("row_pos").desc()]
-    ranked = (merged.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
-              .where(F.col("rank") <= top_n))
+                        for rank, j in enumerate(order, start=1)]
+                yield pd.DataFrame(rows, columns=["user_id", "rank", "idx", "score", "row_pos"])
+
+        parts.append(users.mapInPandas(run, "user_id long, rank int, idx long, score double, row_pos long"))
+    ranked = parts[0]
+    if len(parts) > 1:
+        for p in parts[1:]:
+            ranked = ranked.unionByName(p)
+        order = [F.round("score", SCORE_DECIMALS).desc(), F.col("row_pos").desc()]
+        ranked = (ranked.withColumn("rank", F.row_number().over(
+                      Window.partitionBy("user_id").orderBy(*order)).cast("int"))
+                  .where(F.col("rank") <= top_n))
     urls = shards.index_frame().select("idx", "url")
-    return ranked.join(urls, "idx").select("user_id", F.col("rank").cast("int"), "url", "score", "row_pos")
+    return ranked.join(urls, "idx").select("user_id", "rank", "url", "score", "row_pos")
 
 
 def scores_blocked(users: DataFrame, shards: ItemShards, exclude_rated: bool) -> DataFrame:
