@@ -47,6 +47,8 @@ def test_grayscale_matches_loop(spark, tables_dir, frames):
 
 def test_grayscale_unusable_frames(spark):
     from vinca.operators.camera import face_smile_labels, grayscale_frames
+    # Frames made up for this test: a usable one, a missing one, a short one
+    # and a single white pixel.
     good = bytes([10, 20, 30] * 4)
     rows = [(1, 2, 2, good), (2, 2, 2, None), (3, 2, 2, good[:-1]), (4, 1, 1, bytes([255, 255, 255]))]
     frames = spark.createDataFrame(rows, "frame_id long, height int, width int, data binary")

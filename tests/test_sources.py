@@ -9,6 +9,8 @@ import pytest
 from vinca.operators.catalog import MissingColumnsError
 from vinca.sources import catalog_csv, store
 
+# A small catalog made up for these tests, with the awkward cells a scraped
+# file has: a quoted line break, doubled quotes, NA markers and a float count.
 HEADERS = ["URL", "Name", "Icon URL", "Average User Rating", "User Rating Count",
            "Description", "Developer", "Primary Genre", "Genres", "Extra"]
 ROWS = [
