@@ -41,3 +41,11 @@ def test_similarity_sharded(spark, duck, model_and_shards):
                      similarity.SIMILAR_ITEMS_TOP_K_SQL, duck)
     assert_same_rows(sim.pairs_above_blocked(model.weights, model.vocabulary, shards, 0.5),
                      similarity.SIMILAR_ITEM_PAIRS_APPROX_SQL, duck)
+
+
+def test_similarity_rows_sharded(spark, duck, model_and_shards):
+    from vinca.operators import catalog as cat
+    model, shards = model_and_shards
+    chosen = cat.popular_items(model.catalog, 10).select("url")
+    assert_same_rows(sim.rows_blocked(model.weights, model.vocabulary, shards, chosen),
+                     similarity.SIMILARITY_ROWS_SQL, duck)
