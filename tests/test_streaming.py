@@ -110,3 +110,31 @@ def test_camera_stream_equals_batch(spark, tables_dir):
 ], ids=["current_ratings", "ingest", "refresh", "assistant"])
 def test_stream_jobs_match_sql(spark, tables_dir, duck, job, sql):
     assert_same_rows(job(spark, tables_dir), sql, duck)
+
+
+def test_ingest_stream_survives_a_crash_inside_a_batch(spark, tables_dir, monkeypatch):
+    from vinca.sources import files
+    accounts, index = streams._static(spark, tables_dir)
+    folder, parts = split_delivery(spark, tables_dir, "incoming_events", parts=3)
+    deliver(folder, parts, "incoming_events")
+    root = tempfile.mkdtemp(prefix="vinca-stream-out-")
+    real = files.write_once
+    state = {"crashed": False}
+
+    def crash_once(df, table):
+        if "/quarantine/" in table and not state["crashed"]:
+            state["crashed"] = True
+            raise RuntimeError("simulated loss after the events were committed")
+        return real(df, table)
+
+    from vinca.sources.tables import read_stream
+    monkeypatch.setattr(files, "write_once", crash_once)
+    with pytest.raises(Exception):
+        s_rt.ingest_events_stream(read_stream(spark, folder, "incoming_events", 1), accounts, index, root)
+    assert state["crashed"]
+    s_rt.ingest_events_stream(read_stream(spark, folder, "incoming_events", 1), accounts, index, root)
+    got = s_rt.read_ingested(spark, root)
+    want = rt.classify_events(read_table(spark, tables_dir, "incoming_events"), accounts, index)
+    assert bag(got.collect()) == bag(want.select(*got.columns).collect())
+    quarantined = read_batches(spark, root, "quarantine", "seq long")
+    assert quarantined.count() == quarantined.select("seq").distinct().count() > 0
