@@ -63,10 +63,12 @@ class ThresholdBoxDetector:
 
 
 def face_stub_factory() -> Detector:
+    """The face detector for planted frames: pixels brighter than 64."""
     return ThresholdBoxDetector(64)
 
 
 def smile_stub_factory() -> Detector:
+    """The smile detector for planted frames: pixels brighter than 200."""
     return ThresholdBoxDetector(200)
 
 

@@ -10,6 +10,7 @@ from vinca.sources.tables import read_table
 
 
 def cleaned_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The games table with one row per URL, the first in file order."""
     return cat.dedupe_catalog(read_table(spark, tables_dir, "games"))
 
 

@@ -47,6 +47,7 @@ def init_store(spark: SparkSession, root: str, games: DataFrame) -> dict[str, bo
 
 
 def read_store_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a committed store table."""
     return files.read_committed(spark, f"{root}/{name}")
 
 

@@ -104,6 +104,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where the table ``name`` lives in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -19,6 +19,7 @@ REPLY_SCHEMA = ("conv_id long, turn int, ts timestamp, channel string, text stri
 
 
 def replies_stream(utterance_stream: DataFrame, root: str) -> None:
+    """Route and answer every arriving turn once, until nothing is left."""
     replied = asst.render_replies(asst.route_intents(utterance_stream))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -28,6 +29,7 @@ def replies_stream(utterance_stream: DataFrame, root: str) -> None:
 
 
 def read_session_replies(spark: SparkSession, root: str) -> DataFrame:
+    """The replies so far, cut at each conversation's first shutdown."""
     replies = read_batches(spark, root, "replies", REPLY_SCHEMA).drop("batch_id")
     kept = asst.session_turns(asst.distinct_turns(replies))
     return kept.select("conv_id", "turn", "ts", "channel", "intent", "reply", "target_url")

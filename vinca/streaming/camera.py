@@ -17,6 +17,7 @@ from vinca.streaming.common import read_batches, run_available, write_batch
 def labels_stream(frame_stream: DataFrame, root: str,
                   face_factory: cam.DetectorFactory = cam.face_stub_factory,
                   smile_factory: cam.DetectorFactory = cam.smile_stub_factory) -> None:
+    """Label the faces of every arriving frame, until nothing is left."""
     labelled = cam.face_smile_labels(frame_stream, face_factory, smile_factory)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -26,5 +27,6 @@ def labels_stream(frame_stream: DataFrame, root: str,
 
 
 def read_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The face labels so far, one row per face."""
     rows = read_batches(spark, root, "labels", cam.LABEL_SCHEMA).drop("batch_id")
     return rows.dropDuplicates(["frame_id", "region_id"])

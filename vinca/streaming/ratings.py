@@ -64,4 +64,5 @@ def ingest_events_stream(events_stream: DataFrame, accounts: DataFrame, name_ind
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """Every event ingested so far with its status, one row per seq."""
     return read_batches(spark, root, "events", EVENT_SCHEMA).drop("batch_id")
