@@ -73,8 +73,10 @@ class ContentModel:
         self.catalog.write.mode("errorifexists").parquet(f"{path}/catalog")
         self.vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
         self.weights.write.mode("errorifexists").parquet(f"{path}/weights")
+        # The written tables replace what was kept in memory to build them.
         if self.counts is not None:
             self.counts.unpersist()
+        self.catalog.unpersist()
         return ContentModel.load(spark, path, self.n_items)
 
     @staticmethod
