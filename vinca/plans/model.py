@@ -18,12 +18,13 @@ def _features(catalog: DataFrame, legacy: bool) -> DataFrame:
 
 def fit(spark: SparkSession, games: DataFrame, legacy: bool = False,
         stop_words=ENGLISH_STOP_WORDS, max_terms: int | None = None,
-        save: bool = True) -> feat.ContentModel:
+        save: bool = True, path: str | None = None) -> feat.ContentModel:
     """Clean ``games``, build feature text and fit the model.
 
     The live model uses the 500-character feature text and 2,000 terms; the
     earlier (``legacy``) model the whole description and 5,000 terms. With
-    ``save`` the model is written under the work folder and read back.
+    ``save`` the model is written to ``path`` (a new folder under the work
+    folder by default) and read back.
     """
     if max_terms is None:
         max_terms = 5000 if legacy else 2000
@@ -31,10 +32,26 @@ def fit(spark: SparkSession, games: DataFrame, legacy: bool = False,
     catalog = cat.dedupe_catalog(games)
     model = feat.fit_model(catalog, _features(catalog, legacy), stop_words, max_terms)
     if save:
-        model = model.save(fresh_dir(spark, "model"))
+        model = model.save(path or fresh_dir(spark, "model"))
     return model
 
 
+def fitted(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+           legacy: bool = False) -> feat.ContentModel:
+    """The stored model at ``model_dir`` (written by an earlier fit), or a new
+    fit of the games table. Jobs that share one model skip refitting."""
+    if model_dir is not None:
+        return feat.ContentModel.load(spark, model_dir)
+    return fit(spark, read_table(spark, tables_dir, "games"), legacy=legacy)
+
+
+def fit_and_store(spark: SparkSession, tables_dir: str, model_dir: str, legacy: bool = False) -> str:
+    """Fit the model and write it to ``model_dir`` (a new folder) for later
+    jobs to load with ``model_dir=``; returns ``model_dir``."""
+    fit(spark, read_table(spark, tables_dir, "games"), legacy=legacy, path=model_dir)
+    return model_dir
+
+
 def term_counts(spark: SparkSession, tables_dir: str, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     """Term counts of every cleaned-catalog item's feature text."""
     catalog = cat.dedupe_catalog(read_table(spark, tables_dir, "games"))
