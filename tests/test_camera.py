@@ -87,3 +87,13 @@ def test_face_smile_chain_matches_loop(spark, tables_dir, frames):
     assert bag(camera.detect_smiles(spark, tables_dir).collect()) == bag(smiles)
     assert bag(camera.face_smile_labels(spark, tables_dir).collect()) == bag(labels)
     assert faces and smiles
+
+
+@pytest.mark.parametrize("job,sql", [
+    (camera.grayscale_frames, camera.GRAYSCALE_FRAMES_SQL),
+    (camera.detect_faces, camera.DETECT_FACES_SQL),
+    (camera.detect_smiles, camera.DETECT_SMILES_SQL),
+    (camera.face_smile_labels, camera.FACE_SMILE_LABELS_SQL),
+], ids=["grayscale", "faces", "smiles", "labels"])
+def test_frame_jobs_match_sql(spark, tables_dir, duck, job, sql):
+    assert_same_rows(job(spark, tables_dir), sql, duck)

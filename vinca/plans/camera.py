@@ -72,3 +72,68 @@ FROM frames fr LEFT JOIN (
   SELECT frame_id, count(*) AS n_faces, count(*) FILTER (WHERE label = 'Smiling :)') AS n_smiling
   FROM ({LABEL_FACES_SQL}) GROUP BY frame_id) l USING (frame_id)
 """
+
+
+# Grey values per frame as a DuckDB list: each pixel's three bytes are read
+# from the hex of the colour bytes and weighted as the pixel conversion does.
+_GRAY = """(
+  SELECT frame_id, height, width,
+         CASE WHEN data IS NOT NULL AND octet_length(data) = height * width * 3 THEN
+           list_transform(range(height * width), lambda i:
+             (1868 * ('0x' || substr(hx, 6 * i + 1, 2))::INTEGER
+              + 9617 * ('0x' || substr(hx, 6 * i + 3, 2))::INTEGER
+              + 4899 * ('0x' || substr(hx, 6 * i + 5, 2))::INTEGER + 8192) // 16384)
+         END AS g
+  FROM (SELECT *, hex(data) AS hx FROM frames))"""
+
+GRAYSCALE_FRAMES_SQL = f"""
+SELECT frame_id, height, width,
+       CASE WHEN g IS NOT NULL THEN unhex(array_to_string(list_transform(g, lambda v: printf('%02X', v)), ''))
+       END AS gray
+FROM {_GRAY}
+"""
+
+_FACES = f"""(
+  SELECT frame_id, width, g, list_min(xs) AS x, list_min(ys) AS y,
+         list_max(xs) - list_min(xs) + 1 AS w, list_max(ys) - list_min(ys) + 1 AS h
+  FROM (SELECT frame_id, width, g,
+               list_transform(list_filter(range(len(g)), lambda i: g[i + 1] > 64), lambda i: i % width) AS xs,
+               list_transform(list_filter(range(len(g)), lambda i: g[i + 1] > 64), lambda i: i // width) AS ys
+        FROM {_GRAY} WHERE g IS NOT NULL)
+  WHERE len(xs) > 0)"""
+
+_SMILES = f"""(
+  SELECT frame_id, x AS fx, y AS fy, w AS fw, h AS fh,
+         list_min(sx) AS x, list_min(sy) AS y, list_max(sx) - list_min(sx) + 1 AS w,
+         list_max(sy) - list_min(sy) + 1 AS h
+  FROM (SELECT *,
+          list_transform(list_filter(range(len(g)), lambda i:
+            g[i + 1] > 200 AND i % width BETWEEN x AND x + w - 1 AND i // width BETWEEN y AND y + h - 1),
+            lambda i: i % width - x) AS sx,
+          list_transform(list_filter(range(len(g)), lambda i:
+            g[i + 1] > 200 AND i % width BETWEEN x AND x + w - 1 AND i // width BETWEEN y AND y + h - 1),
+            lambda i: i // width - y) AS sy
+        FROM {_FACES})
+  WHERE len(sx) > 0)"""
+
+DETECT_FACES_SQL = f"""
+SELECT frame_id, frame_id AS region_id, CAST(x AS INTEGER) AS x, CAST(y AS INTEGER) AS y,
+       CAST(w AS INTEGER) AS w, CAST(h AS INTEGER) AS h
+FROM {_FACES}
+"""
+
+DETECT_SMILES_SQL = f"""
+SELECT frame_id, frame_id AS region_id, CAST(x AS INTEGER) AS x, CAST(y AS INTEGER) AS y,
+       CAST(w AS INTEGER) AS w, CAST(h AS INTEGER) AS h
+FROM {_SMILES}
+"""
+
+FACE_SMILE_LABELS_SQL = f"""
+SELECT f.frame_id, f.frame_id AS region_id, CAST(f.x AS INTEGER) AS x, CAST(f.y AS INTEGER) AS y,
+       CAST(f.w AS INTEGER) AS w, CAST(f.h AS INTEGER) AS h,
+       CASE WHEN s.frame_id IS NULL THEN 'Not Smiling' ELSE 'Smiling :)' END AS label,
+       CAST(CASE WHEN s.frame_id IS NULL THEN 0 ELSE 1 END AS BIGINT) AS n_smiles,
+       CAST(f.x + s.x AS INTEGER) AS sx, CAST(f.y + s.y AS INTEGER) AS sy,
+       CAST(s.w AS INTEGER) AS sw, CAST(s.h AS INTEGER) AS sh
+FROM {_FACES} f LEFT JOIN {_SMILES} s USING (frame_id)
+"""
