@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from vinca.functions.ranking import global_position
 from vinca.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from vinca.session import ship_package
+from vinca.session import fresh_dir, ship_package
 
 # Weight rows one shard may hold, and dense cells (items x terms) a Python
 # worker may expand one shard to: 32M doubles is 256 MB per worker, and an
@@ -110,8 +110,10 @@ def item_shards(catalog: DataFrame, vocabulary: DataFrame, weights: DataFrame,
     """Cut the weights into shards that each pass both size checks; None when
     more than ``max_shards`` would be needed, so the caller shuffles instead.
 
-    Shards are contiguous ranges of catalog positions; each is collected and
-    built on its own, so the driver holds at most one shard at a time.
+    Shards are contiguous ranges of catalog positions. With several shards the
+    items and weights are written once, partitioned by shard, and each shard
+    is collected and built on its own, so the driver holds at most one shard
+    at a time and reads only that shard's files.
     """
     spark = catalog.sparkSession
     n_terms = vocabulary.count()
@@ -136,13 +138,19 @@ def item_shards(catalog: DataFrame, vocabulary: DataFrame, weights: DataFrame,
         return ItemShards([shard], index)
     positioned = global_position(catalog.select("url", "row_pos"), [F.col("row_pos")], "pos", start=0)
     positioned = positioned.withColumn("shard", (F.col("pos") / per_shard).cast("long"))
+    # Items and weights are written once, partitioned by shard, so collecting
+    # a shard reads only its own files.
+    root = fresh_dir(spark, "item_shards")
+    positioned.write.partitionBy("shard").parquet(f"{root}/items")
+    w.join(positioned.select("url", "shard"), "url").write.partitionBy("shard").parquet(f"{root}/weights")
+    items_by_shard = spark.read.parquet(f"{root}/items")
+    weights_by_shard = spark.read.parquet(f"{root}/weights")
     shards = []
     for s in range(n_shards):
-        part = positioned.where(F.col("shard") == s)
-        items = part.select("pos", "url", "row_pos").toPandas()
-        shard_w = w.join(part.select("url"), "url", "left_semi").toPandas()
+        items = items_by_shard.where(F.col("shard") == s).select("pos", "url", "row_pos").toPandas()
+        shard_w = weights_by_shard.where(F.col("shard") == s).select("url", "t", "weight").toPandas()
         shards.append(_matrix_from(items, shard_w, n_terms))
-    index = positioned.select(F.col("pos").alias("idx"), "url", "row_pos")
+    index = items_by_shard.select(F.col("pos").alias("idx"), "url", "row_pos")
     return ItemShards(shards, index)
 
 
