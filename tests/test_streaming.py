@@ -138,3 +138,23 @@ def test_ingest_stream_survives_a_crash_inside_a_batch(spark, tables_dir, monkey
     assert bag(got.collect()) == bag(want.select(*got.columns).collect())
     quarantined = read_batches(spark, root, "quarantine", "seq long")
     assert quarantined.count() == quarantined.select("seq").distinct().count() > 0
+
+
+def test_refresh_stream_with_a_batch_without_ratings(spark, tables_dir):
+    accounts, index = streams._static(spark, tables_dir)
+    model = fit(spark, read_table(spark, tables_dir, "games"))
+    events = read_table(spark, tables_dir, "incoming_events")
+    folder = tempfile.mkdtemp(prefix="vinca-stream-in-")
+    staging = tempfile.mkdtemp(prefix="vinca-stream-stage-")
+    views, rated = os.path.join(staging, "a"), os.path.join(staging, "b")
+    events.where("interaction_type = 'view'").coalesce(1).write.parquet(views)
+    events.where("interaction_type = 'rating'").coalesce(1).write.parquet(rated)
+    deliver(folder, [views, rated], "incoming_events")
+    root = tempfile.mkdtemp(prefix="vinca-stream-out-")
+    from vinca.sources.tables import read_stream
+    s_rec.refresh_stream(read_stream(spark, folder, "incoming_events", 1), accounts, index,
+                         read_table(spark, tables_dir, "interaction_log"), model, root,
+                         matrix=recommender._matrix(model, "auto"))
+    lists = s_rec.read_lists(spark, root)
+    assert lists.count() > 0
+    assert lists.select("user_id").distinct().count() * 10 >= lists.count()
