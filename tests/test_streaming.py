@@ -121,11 +121,11 @@ def test_ingest_stream_survives_a_crash_inside_a_batch(spark, tables_dir, monkey
     real = files.write_once
     state = {"crashed": False}
 
-    def crash_once(df, table):
+    def crash_once(df, table, *rest):
         if "/quarantine/" in table and not state["crashed"]:
             state["crashed"] = True
             raise RuntimeError("simulated loss after the events were committed")
-        return real(df, table)
+        return real(df, table, *rest)
 
     from vinca.sources.tables import read_stream
     monkeypatch.setattr(files, "write_once", crash_once)
