@@ -38,8 +38,6 @@ from vinca.session import fresh_dir, ship_package
 # executor runs one worker per core.
 MAX_WEIGHT_ROWS = 5_000_000
 MAX_DENSE_CELLS = 32_000_000
-# More shards than this and the shuffled path is taken instead.
-MAX_SHARDS = 256
 ROWS_PER_BLOCK = 256
 KEPT_BROADCASTS = 8
 SCORE_DECIMALS = 9
@@ -106,9 +104,10 @@ def term_columns(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def item_shards(catalog: DataFrame, vocabulary: DataFrame, weights: DataFrame,
                 max_rows: int = MAX_WEIGHT_ROWS, max_cells: int = MAX_DENSE_CELLS,
-                max_shards: int = MAX_SHARDS) -> ItemShards | None:
-    """Cut the weights into shards that each pass both size checks; None when
-    more than ``max_shards`` would be needed, so the caller shuffles instead.
+                max_shards: int | None = None) -> ItemShards | None:
+    """Cut the weights into shards that each pass both size checks, as many
+    as the catalog needs; None for an empty catalog, or when more than
+    ``max_shards`` (if given) would be needed.
 
     Shards are contiguous ranges of catalog positions. With several shards the
     items and weights are written once, partitioned by shard, and each shard
@@ -124,7 +123,7 @@ def item_shards(catalog: DataFrame, vocabulary: DataFrame, weights: DataFrame,
     rows_per_item = max(n_rows / n_items, 1.0)
     per_shard = max(1, min(max_cells // max(n_terms, 1), int(max_rows / rows_per_item)))
     n_shards = math.ceil(n_items / per_shard)
-    if n_shards > max_shards:
+    if max_shards is not None and n_shards > max_shards:
         return None
     w = term_columns(weights, vocabulary)
     if n_shards == 1:
