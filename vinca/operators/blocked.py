@@ -149,7 +149,7 @@ def item_shards(catalog: DataFrame, vocabulary: DataFrame, weights: DataFrame,
         items = items_by_shard.where(F.col("shard") == s).select("pos", "url", "row_pos").toPandas()
         shard_w = weights_by_shard.where(F.col("shard") == s).select("url", "t", "weight").toPandas()
         shards.append(_matrix_from(items, shard_w, n_terms))
-    index = items_by_shard.select(F.col("pos").alias("idx"), "url", "row_pos")
+    index = items_by_shard.select(F.col("pos").alias("idx"), "url", "row_pos", "shard")
     return ItemShards(shards, index)
 
 
@@ -217,7 +217,8 @@ def user_rows(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, divis
               shards: "ItemShards", broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The rows a scoring pass needs per user: with a single shard, the rated
     urls, their ratings and the divisor (the worker sums the profile from the
-    shard); with several, the profile itself (``user_vectors``)."""
+    shard); with several, the profile itself (``user_vectors``), with the
+    rated items attached per shard in each pass (``rated_in_shard``)."""
     if len(shards.shards) > 1:
         return user_vectors(known, weights, vocabulary, divisor, broadcast_rows)
     return (known.groupBy("user_id")
@@ -227,8 +228,8 @@ def user_rows(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, divis
 
 def user_vectors(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, divisor: DataFrame,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``(user_id, t, v, rated)``: each user's profile as term columns and
-    values (already divided by the user's divisor) and the rated catalog urls.
+    """``(user_id, t, v)``: each user's profile as term columns and values,
+    already divided by the user's divisor.
 
     Ratings are combined with the weights map-side before the shuffle; a
     profile has at most one entry per vocabulary term.
@@ -238,10 +239,24 @@ def user_vectors(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, di
     summed = (known.select("user_id", "item_url", "value").join(w, "item_url")
               .groupBy("user_id", "t").agg(F.sum(F.col("value") * F.col("weight")).alias("s")))
     profiles = summed.groupBy("user_id").agg(F.collect_list("t").alias("t"), F.collect_list("s").alias("s"))
-    rated = known.groupBy("user_id").agg(F.collect_list("item_url").alias("rated"))
-    return (rated.join(divisor, "user_id").join(profiles, "user_id", "left")
-            .select("user_id", "t",
-                    F.transform(F.col("s"), lambda x: x / F.col("d")).alias("v"), "rated"))
+    return (divisor.join(profiles, "user_id", "left")
+            .select("user_id", "t", F.transform(F.col("s"), lambda x: x / F.col("d")).alias("v")))
+
+
+def rated_in_shard(known: DataFrame, shards: "ItemShards") -> DataFrame:
+    """``(user_id, shard, rated_pos)``: each user's rated items in each shard,
+    as catalog positions; a list holds at most one shard's items."""
+    index = shards.index.select(F.col("url").alias("item_url"), "idx", "shard")
+    return (known.select("user_id", "item_url").join(index, "item_url")
+            .groupBy("user_id", "shard").agg(F.collect_list("idx").alias("rated_pos")))
+
+
+def _pass_rows(users: DataFrame, rated: DataFrame | None, shard: int) -> DataFrame:
+    """The user rows for one shard's pass, with that shard's rated items."""
+    if rated is None:
+        return users
+    mine = rated.where(F.col("shard") == shard).select("user_id", "rated_pos")
+    return users.join(mine, "user_id", "left")
 
 
 def _block_vectors(block: pd.DataFrame, w: np.ndarray, index: dict) -> np.ndarray:
@@ -283,28 +298,45 @@ def _local(urls, index) -> np.ndarray:
     return np.asarray([index[u] for u in urls if u in index], dtype=np.int64)
 
 
-def top_n_blocked(users: DataFrame, shards: ItemShards, top_n: int) -> DataFrame:
+def _rated_local(block: pd.DataFrame, index: dict, m: ItemMatrix) -> list:
+    """Each row's rated items as columns of this shard: from rated urls (one
+    shard) or rated catalog positions (several shards)."""
+    if "rated_pos" in block.columns:
+        out = []
+        for r in block["rated_pos"]:
+            pos = np.asarray(r if r is not None else [], dtype=np.int64)
+            cols = np.searchsorted(m.pos, pos)
+            ok = (cols < len(m.pos)) & (m.pos[np.minimum(cols, len(m.pos) - 1)] == pos)
+            out.append(cols[ok])
+        return out
+    return [_local(r, index) for r in block["rated"]]
+
+
+def top_n_blocked(users: DataFrame, shards: ItemShards, top_n: int,
+                  rated: DataFrame | None = None) -> DataFrame:
     """``(user_id, rank, url, score, row_pos)`` from ``user_rows`` rows: each
     user's first ``top_n`` unrated items, zero scores included.
 
     With one shard the worker's order is final; with several, the per-shard
-    lists are ranked once more per user.
+    lists are ranked once more per user. ``rated`` is ``rated_in_shard``'s
+    table when there are several shards.
     """
     spark = users.sparkSession
     parts = []
-    for shard in shards.shards:
+    for s_id, shard in enumerate(shards.shards):
         bc = broadcast_matrix(spark, shard)
 
         def run(batches, bc=bc):
             for block, scores, index, m in _scored_blocks(batches, bc):
-                rated = [_local(r, index) for r in block["rated"]]
+                excluded = _rated_local(block, index, m)
                 uids = block["user_id"].to_numpy()
                 rows = [(int(uids[u]), rank, int(m.pos[j]), float(scores[u, j]), int(m.row_pos[j]))
-                        for u, order in enumerate(top_positions(scores, m.row_pos, top_n, rated))
+                        for u, order in enumerate(top_positions(scores, m.row_pos, top_n, excluded))
                         for rank, j in enumerate(order, start=1)]
                 yield pd.DataFrame(rows, columns=["user_id", "rank", "idx", "score", "row_pos"])
 
-        parts.append(users.mapInPandas(run, "user_id long, rank int, idx long, score double, row_pos long"))
+        parts.append(_pass_rows(users, rated, s_id).mapInPandas(
+            run, "user_id long, rank int, idx long, score double, row_pos long"))
     ranked = parts[0]
     if len(parts) > 1:
         for p in parts[1:]:
@@ -317,23 +349,25 @@ def top_n_blocked(users: DataFrame, shards: ItemShards, top_n: int) -> DataFrame
     return ranked.join(urls, "idx").select("user_id", "rank", "url", "score", "row_pos")
 
 
-def scores_blocked(users: DataFrame, shards: ItemShards, exclude_rated: bool) -> DataFrame:
+def scores_blocked(users: DataFrame, shards: ItemShards, exclude_rated: bool,
+                   rated: DataFrame | None = None) -> DataFrame:
     """``(user_id, url, row_pos, score)`` for every positive score."""
     spark = users.sparkSession
     parts = []
-    for shard in shards.shards:
+    for s_id, shard in enumerate(shards.shards):
         bc = broadcast_matrix(spark, shard)
 
         def run(batches, bc=bc):
             for block, scores, index, m in _scored_blocks(batches, bc):
                 if exclude_rated:
-                    for u, r in enumerate(block["rated"]):
-                        scores[u, _local(r, index)] = 0.0
+                    for u, cols in enumerate(_rated_local(block, index, m)):
+                        scores[u, cols] = 0.0
                 uu, jj = np.nonzero(scores > 0)
                 uids = block["user_id"].to_numpy()
                 yield pd.DataFrame({"user_id": uids[uu], "idx": m.pos[jj], "score": scores[uu, jj]})
 
-        parts.append(users.mapInPandas(run, "user_id long, idx long, score double"))
+        pass_rows = _pass_rows(users, rated, s_id) if exclude_rated else users
+        parts.append(pass_rows.mapInPandas(run, "user_id long, idx long, score double"))
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
