@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vinca.llm.id_filter import only_ids
 from vinca.session import write_snapshot
 
 PREFIX_CHARS = 200
@@ -42,8 +43,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                           "text-keys")
     named = keys.filter("doc_id is not null")
     left = _sharing(_sharing(named, "length"), "length", "prefix").select("doc_id").distinct()
+    left = write_snapshot(left, "shared-prefixes")
     digests = write_snapshot(
-        docs.select("doc_id", "text").join(left, "doc_id", "left_semi")
+        only_ids(docs.select("doc_id", "text"), left)
         .select("doc_id", F.sha2(normalised().cast("binary"), 256).alias("digest")), "text-digests")
     groups = write_snapshot(digests.groupBy("digest")
                             .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

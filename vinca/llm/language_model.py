@@ -96,8 +96,8 @@ def count_transitions(docs: DataFrame, words: np.ndarray, counts: np.ndarray, ow
 
     table = np.zeros(size * size)
     pairs = (docs.select("text").mapInArrow(run, "pair int, n long").groupBy("pair")
-             .agg(F.sum("n").alias("n")).toPandas())
-    table[pairs["pair"].to_numpy(int)] = pairs["n"].to_numpy(float)
+             .agg(F.sum("n").alias("n")).toArrow())
+    table[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
     return table.reshape(size, size)
 
 
@@ -138,6 +138,25 @@ def train(transitions: np.ndarray, dimensions: int = 24, noise: int = 10, steps:
     return (scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))) / np.log(10)
 
 
+def most_frequent(counted: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, counts and endings of the most frequent words, in order; at most
+    ``limit`` of them. Words are cut off at a step of the counts' logarithm, so
+    that no sort over all words is needed."""
+    level = F.floor(F.log2("n") * 8)
+    sizes = counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    room, lowest = limit, None
+    for r in sizes:
+        room -= r["count"]
+        if room < 0:
+            break
+        lowest = r["level"]
+    kept = counted.filter(F.lit(False) if lowest is None else level >= lowest)
+    table = kept.select("word", "n", "ending").toArrow()
+    words, counts, endings = (table.column(c).to_numpy() for c in ("word", "n", "ending"))
+    order = np.lexsort((words, -counts))
+    return words[order].view(np.uint64), counts[order], endings[order]
+
+
 def score(docs: DataFrame, training: DataFrame, own: int = FREQUENT_WORDS,
           shipped: int = SHIPPED_COUNTS) -> DataFrame:
     """Score every whole text of ``docs`` by a model learned from ``training``.
@@ -154,15 +173,13 @@ def score(docs: DataFrame, training: DataFrame, own: int = FREQUENT_WORDS,
              counted.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
     total = sum(n for n, _ in sizes.values())
     base = np.log10(total + sum(v for _, v in sizes.values()) + 1)
-    top = (counted.filter(F.col("ending") > 0).orderBy(F.desc("n"), "word").limit(shipped)
-           .select("word", "n", "ending").toPandas())
-    words, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    words, counts, endings = most_frequent(counted.filter("ending > 0"), shipped)
     own = min(own, len(words))
     table = train(count_transitions(training, words, counts, own))
     # What a class holds beside the words with a symbol of their own.
     room = np.ones(ENDING_CLASSES + 1)
     for ending, (n, v) in sizes.items():
-        mine = top["ending"].to_numpy()[:own] == ending
+        mine = endings[:own] == ending
         room[ending] += n + v - counts[:own][mine].sum() - mine.sum()
     room[0] = 1
     ends = sizes.get(0, (0, 0))[0]

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinca.llm import words as W
+from vinca.llm.id_filter import only_ids
 from vinca.session import write_snapshot
 
 SHINGLE_WORDS = 5
@@ -119,7 +120,7 @@ def candidate_pairs(classes: DataFrame, min_percent: int) -> DataFrame:
 def confirmed(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    texts = only_ids(docs.select("doc_id", "text"), wanted)
     sets = write_snapshot(shingle_sets(texts), "shingle-sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
