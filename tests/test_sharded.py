@@ -55,11 +55,9 @@ def test_shard_counts_and_limits(spark, model_and_shards):
     model, _ = model_and_shards
     n_terms = model.vocabulary.count()
     one = blocked.item_shards(model.catalog, model.vocabulary, model.weights)
-    assert len(one.shards) == 1 and sum(len(s.urls) for s in one.shards) == model.n_items
+    assert len(one.shards) == 1 and len(one.shards[0].load().urls) == model.n_items
     many = blocked.item_shards(model.catalog, model.vocabulary, model.weights, max_cells=50 * n_terms)
     assert len(many.shards) == -(-model.n_items // 50)
-    assert sorted(p for s in many.shards for p in s.pos) == list(range(model.n_items))
-    assert blocked.item_shards(model.catalog, model.vocabulary, model.weights,
-                               max_cells=50 * n_terms, max_shards=2) is None
+    assert sorted(p for s in many.shards for p in s.load().pos) == list(range(model.n_items))
     empty = model.catalog.where("false")
     assert blocked.item_shards(empty, model.vocabulary, model.weights) is None

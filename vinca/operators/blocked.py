@@ -1,13 +1,11 @@
 """Blocked scoring against the catalog's item x term matrix.
 
-The item matrix is cut into shards that each pass a size check; every shard
-is broadcast once and each task scores a block of rows against it with one
-matrix product. With several shards, rows carry their own sparse term vectors:
-a user carries the profile ``p(u, t) = sum_i r(u, i) w(i, t) / d(u)``
+The item matrix is cut into shards that each pass a size check. They are written
+to shared storage once, and each task loads the shard it scores against; neither
+items nor weights pass through the driver. Rows carry their own sparse term
+vectors: a user carries the profile ``p(u, t) = sum_i r(u, i) w(i, t) / d(u)``
 (aggregated by Spark, at most one entry per vocabulary term), an item its
-weights. With a single shard, which then holds every item, a user row carries
-only its rated urls and ratings and an item row its url, and the worker builds
-the vectors from the shard::
+weights. A block of rows is scored with one matrix product::
 
     S = P W_shard^T          (rows x shard items, zeros included)
 
@@ -15,22 +13,22 @@ keeping only what the job needs (all positive scores, or the top N per row).
 Per-shard top-N lists are merged by one more ranking per row, which is exact:
 the top N of a union is the top N of the per-shard top Ns. Spark partitions
 the rows; numpy does the arithmetic inside each task; nothing the size of
-rows x items is ever written.
+rows x items is ever written. Catalogs of every size take this one path.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinca.functions.ranking import global_position
-from vinca.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from vinca.session import fresh_dir, ship_package
 
 # Weight rows one shard may hold, and dense cells (items x terms) a Python
@@ -39,11 +37,9 @@ from vinca.session import fresh_dir, ship_package
 MAX_WEIGHT_ROWS = 5_000_000
 MAX_DENSE_CELLS = 32_000_000
 ROWS_PER_BLOCK = 256
-KEPT_BROADCASTS = 8
 SCORE_DECIMALS = 9
 
-_DENSE_CACHE: dict[str, tuple] = {}
-_BROADCASTS: dict[str, object] = {}
+_DENSE_CACHE: dict["ShardFile", tuple] = {}
 
 
 @dataclass
@@ -61,7 +57,6 @@ class ItemMatrix:
     indices: np.ndarray
     data: np.ndarray
     n_terms: int
-    token: str = ""
 
     def dense(self) -> np.ndarray:
         w = np.zeros((len(self.urls), self.n_terms), dtype=np.float64)
@@ -70,17 +65,32 @@ class ItemMatrix:
         return w
 
 
+@dataclass(frozen=True)
+class ShardFile:
+    """Where one shard's items and weights lie in shared storage."""
+
+    root: str
+    number: int
+    n_terms: int
+
+    def load(self) -> ItemMatrix:
+        items = self._read("items", ["pos", "url", "row_pos"])
+        return _matrix_from(items, self._read("weights", ["url", "t", "weight"]), self.n_terms)
+
+    def _read(self, table: str, columns: list[str]) -> pd.DataFrame:
+        system, path = fs.FileSystem.from_uri(f"{self.root}/{table}/shard={self.number}")
+        if system.get_file_info(path).type == fs.FileType.NotFound:
+            return pd.DataFrame(columns=columns)  # none of the shard's items has a term
+        return pq.read_table(path, columns=columns, filesystem=system, partitioning=None).to_pandas()
+
+
 @dataclass
 class ItemShards:
     """The shards of the item matrix and a table from positions to items."""
 
-    shards: list[ItemMatrix]
+    shards: list[ShardFile]
     index: DataFrame
 
-    def index_frame(self) -> DataFrame:
-        """``(idx, url, row_pos)``; broadcast when there is a single shard."""
-        return F.broadcast(self.index) if len(self.shards) == 1 else self.index
-
 
 def _matrix_from(pdf_items: pd.DataFrame, pdf_w: pd.DataFrame, n_terms: int) -> ItemMatrix:
     """Build one shard from its items ``(pos, url, row_pos)`` and weights
@@ -92,7 +102,7 @@ def _matrix_from(pdf_items: pd.DataFrame, pdf_w: pd.DataFrame, n_terms: int) ->
     return ItemMatrix(items["pos"].to_numpy(dtype=np.int64), items["url"].to_numpy(dtype=object),
                       items["row_pos"].to_numpy(dtype=np.int64),
                       np.concatenate([[0], np.cumsum(counts)]), w["t"].to_numpy(dtype=np.int64),
-                      w["weight"].to_numpy(dtype=np.float64), n_terms, uuid.uuid4().hex)
+                      w["weight"].to_numpy(dtype=np.float64), n_terms)
 
 
 def term_columns(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -103,80 +113,37 @@ def term_columns(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def item_shards(catalog: DataFrame, vocabulary: DataFrame, weights: DataFrame,
-                max_rows: int = MAX_WEIGHT_ROWS, max_cells: int = MAX_DENSE_CELLS,
-                max_shards: int | None = None) -> ItemShards | None:
+                max_rows: int = MAX_WEIGHT_ROWS, max_cells: int = MAX_DENSE_CELLS) -> ItemShards | None:
     """Cut the weights into shards that each pass both size checks, as many
-    as the catalog needs; None for an empty catalog, or when more than
-    ``max_shards`` (if given) would be needed.
+    as the catalog needs; None for an empty catalog.
 
-    Shards are contiguous ranges of catalog positions. With several shards the
-    items and weights are written once, partitioned by shard, and each shard
-    is collected and built on its own, so the driver holds at most one shard
-    at a time and reads only that shard's files.
+    Shards are contiguous ranges of catalog positions. Items and weights are
+    written once, partitioned by shard.
     """
     spark = catalog.sparkSession
-    n_terms = vocabulary.count()
-    n_items = catalog.count()
-    n_rows = weights.count()
+    n_terms, n_items, n_rows = vocabulary.count(), catalog.count(), weights.count()
     if n_items == 0:
         return None
     rows_per_item = max(n_rows / n_items, 1.0)
     per_shard = max(1, min(max_cells // max(n_terms, 1), int(max_rows / rows_per_item)))
-    n_shards = math.ceil(n_items / per_shard)
-    if max_shards is not None and n_shards > max_shards:
-        return None
-    w = term_columns(weights, vocabulary)
-    if n_shards == 1:
-        items = catalog.select("url", "row_pos").toPandas()
-        items = items.sort_values("row_pos", kind="stable").reset_index(drop=True)
-        items["pos"] = np.arange(len(items))
-        shard = _matrix_from(items, w.toPandas(), n_terms)
-        index = spark.createDataFrame(
-            pd.DataFrame({"idx": shard.pos.astype(np.int64), "url": shard.urls, "row_pos": shard.row_pos}),
-            "idx long, url string, row_pos long")
-        return ItemShards([shard], index)
     positioned = global_position(catalog.select("url", "row_pos"), [F.col("row_pos")], "pos", start=0)
     positioned = positioned.withColumn("shard", (F.col("pos") / per_shard).cast("long"))
-    # Items and weights are written once, partitioned by shard, so collecting
-    # a shard reads only its own files.
     root = fresh_dir(spark, "item_shards")
     positioned.write.partitionBy("shard").parquet(f"{root}/items")
-    w.join(positioned.select("url", "shard"), "url").write.partitionBy("shard").parquet(f"{root}/weights")
-    items_by_shard = spark.read.parquet(f"{root}/items")
-    weights_by_shard = spark.read.parquet(f"{root}/weights")
-    shards = []
-    for s in range(n_shards):
-        items = items_by_shard.where(F.col("shard") == s).select("pos", "url", "row_pos").toPandas()
-        shard_w = weights_by_shard.where(F.col("shard") == s).select("url", "t", "weight").toPandas()
-        shards.append(_matrix_from(items, shard_w, n_terms))
-    index = items_by_shard.select(F.col("pos").alias("idx"), "url", "row_pos", "shard")
-    return ItemShards(shards, index)
-
-
-def broadcast_matrix(spark, matrix: ItemMatrix):
-    """One broadcast per shard per application, however many jobs use it.
-
-    The most recent ``KEPT_BROADCASTS`` stay registered; older ones are
-    unpersisted from the executors (they are sent again if still used).
-    """
-    key = f"{spark.sparkContext.applicationId}:{matrix.token}"
-    if key in _BROADCASTS:
-        _BROADCASTS[key] = _BROADCASTS.pop(key)
-    else:
-        ship_package(spark)
-        _BROADCASTS[key] = spark.sparkContext.broadcast(matrix)
-        while len(_BROADCASTS) > KEPT_BROADCASTS:
-            _BROADCASTS.pop(next(iter(_BROADCASTS))).unpersist()
-    return _BROADCASTS[key]
-
-
-def dense_shard(bc) -> tuple:
-    """The shard densified, with a url -> column map; once per worker."""
-    m: ItemMatrix = bc.value
-    if m.token not in _DENSE_CACHE:
+    (term_columns(weights, vocabulary).join(positioned.select("url", "shard"), "url")
+     .write.partitionBy("shard").parquet(f"{root}/weights"))
+    ship_package(spark)
+    index = spark.read.parquet(f"{root}/items").select(F.col("pos").alias("idx"), "url", "row_pos", "shard")
+    return ItemShards([ShardFile(root, s, n_terms) for s in range(math.ceil(n_items / per_shard))], index)
+
+
+def dense_shard(shard: ShardFile) -> tuple[np.ndarray, ItemMatrix]:
+    """The shard's dense rows and its items; loaded once per worker."""
+    if shard not in _DENSE_CACHE:
+        matrix = shard.load()
         _DENSE_CACHE.clear()
-        _DENSE_CACHE[m.token] = (m.dense(), {u: i for i, u in enumerate(m.urls)}, m)
-    return _DENSE_CACHE[m.token]
+        _DENSE_CACHE[shard] = (matrix.dense(), matrix)
+    return _DENSE_CACHE[shard]
 
 
 def row_vectors(pdf: pd.DataFrame, n_terms: int) -> np.ndarray:
@@ -213,29 +180,14 @@ def top_positions(scores: np.ndarray, row_pos: np.ndarray, n: int, excluded: lis
     return out
 
 
-def user_rows(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, divisor: DataFrame,
-              shards: "ItemShards", broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The rows a scoring pass needs per user: with a single shard, the rated
-    urls, their ratings and the divisor (the worker sums the profile from the
-    shard); with several, the profile itself (``user_vectors``), with the
-    rated items attached per shard in each pass (``rated_in_shard``)."""
-    if len(shards.shards) > 1:
-        return user_vectors(known, weights, vocabulary, divisor, broadcast_rows)
-    return (known.groupBy("user_id")
-            .agg(F.collect_list("item_url").alias("rated"), F.collect_list("value").alias("values"))
-            .join(divisor, "user_id"))
-
-
-def user_vectors(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, divisor: DataFrame,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def user_vectors(known: DataFrame, weights: DataFrame, vocabulary: DataFrame, divisor: DataFrame) -> DataFrame:
     """``(user_id, t, v)``: each user's profile as term columns and values,
     already divided by the user's divisor.
 
     Ratings are combined with the weights map-side before the shuffle; a
     profile has at most one entry per vocabulary term.
     """
-    w, _ = broadcast_if_small(term_columns(weights, vocabulary).withColumnRenamed("url", "item_url"),
-                              broadcast_rows)
+    w = term_columns(weights, vocabulary).withColumnRenamed("url", "item_url")
     summed = (known.select("user_id", "item_url", "value").join(w, "item_url")
               .groupBy("user_id", "t").agg(F.sum(F.col("value") * F.col("weight")).alias("s")))
     profiles = summed.groupBy("user_id").agg(F.collect_list("t").alias("t"), F.collect_list("s").alias("s"))
@@ -251,84 +203,41 @@ def rated_in_shard(known: DataFrame, shards: "ItemShards") -> DataFrame:
             .groupBy("user_id", "shard").agg(F.collect_list("idx").alias("rated_pos")))
 
 
-def _pass_rows(users: DataFrame, rated: DataFrame | None, shard: int) -> DataFrame:
+def _pass_rows(users: DataFrame, rated: DataFrame, shard: int) -> DataFrame:
     """The user rows for one shard's pass, with that shard's rated items."""
-    if rated is None:
-        return users
     mine = rated.where(F.col("shard") == shard).select("user_id", "rated_pos")
     return users.join(mine, "user_id", "left")
 
 
-def _block_vectors(block: pd.DataFrame, w: np.ndarray, index: dict) -> np.ndarray:
-    """Dense term vectors for a block of rows.
-
-    Rows carry either their own vector (``t``, ``v``), or, when the matrix is
-    a single shard holding every item, what the worker can build it from:
-    an item row its ``url`` (its own matrix row), a user row the ``rated``
-    urls with their ``values`` and divisor ``d`` (a segment sum of the rated
-    items' rows).
-    """
-    if "t" in block.columns:
-        return row_vectors(block, w.shape[1])
-    if "values" not in block.columns:
-        return w[np.fromiter((index[u] for u in block["url"]), dtype=np.int64, count=len(block))]
-    rated = [_local(r, index) for r in block["rated"]]
-    lengths = np.fromiter((len(r) for r in rated), dtype=np.int64, count=len(rated))
-    out = np.zeros((len(block), w.shape[1]))
-    if lengths.sum():
-        cols = np.concatenate(rated)
-        vals = np.concatenate([np.asarray(v, dtype=np.float64) for v in block["values"]])
-        nonempty = lengths > 0
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])[nonempty]
-        out[nonempty] = np.add.reduceat(vals[:, None] * w[cols], starts, axis=0)
-    return out / block["d"].to_numpy(dtype=np.float64)[:, None]
-
-
-def _scored_blocks(batches, bc):
-    w, index, m = dense_shard(bc)
+def _scored_blocks(batches, shard: ShardFile):
+    w, m = dense_shard(shard)
     for pdf in batches:
         for start in range(0, len(pdf), ROWS_PER_BLOCK):
             block = pdf.iloc[start:start + ROWS_PER_BLOCK]
-            yield block, _block_vectors(block, w, index) @ w.T, index, m
+            yield block, row_vectors(block, w.shape[1]) @ w.T, m
 
 
-def _local(urls, index) -> np.ndarray:
-    if urls is None:
-        return np.zeros(0, dtype=np.int64)
-    return np.asarray([index[u] for u in urls if u in index], dtype=np.int64)
-
-
-def _rated_local(block: pd.DataFrame, index: dict, m: ItemMatrix) -> list:
-    """Each row's rated items as columns of this shard: from rated urls (one
-    shard) or rated catalog positions (several shards)."""
-    if "rated_pos" in block.columns:
-        out = []
-        for r in block["rated_pos"]:
-            pos = np.asarray(r if r is not None else [], dtype=np.int64)
-            cols = np.searchsorted(m.pos, pos)
-            ok = (cols < len(m.pos)) & (m.pos[np.minimum(cols, len(m.pos) - 1)] == pos)
-            out.append(cols[ok])
-        return out
-    return [_local(r, index) for r in block["rated"]]
+def shard_columns(positions, m: ItemMatrix) -> np.ndarray:
+    """Catalog positions as columns of this shard; others are left out."""
+    pos = np.asarray(positions if positions is not None else [], dtype=np.int64)
+    cols = np.searchsorted(m.pos, pos)
+    ok = (cols < len(m.pos)) & (m.pos[np.minimum(cols, len(m.pos) - 1)] == pos)
+    return cols[ok]
 
 
 def top_n_blocked(users: DataFrame, shards: ItemShards, top_n: int,
-                  rated: DataFrame | None = None) -> DataFrame:
-    """``(user_id, rank, url, score, row_pos)`` from ``user_rows`` rows: each
+                  rated: DataFrame) -> DataFrame:
+    """``(user_id, rank, url, score, row_pos)`` from ``user_vectors`` rows: each
     user's first ``top_n`` unrated items, zero scores included.
 
-    With one shard the worker's order is final; with several, the per-shard
-    lists are ranked once more per user. ``rated`` is ``rated_in_shard``'s
-    table when there are several shards.
+    ``rated`` is ``rated_in_shard``'s table. The per-shard lists are ranked once
+    more per user.
     """
-    spark = users.sparkSession
     parts = []
     for s_id, shard in enumerate(shards.shards):
-        bc = broadcast_matrix(spark, shard)
-
-        def run(batches, bc=bc):
-            for block, scores, index, m in _scored_blocks(batches, bc):
-                excluded = _rated_local(block, index, m)
+        def run(batches, shard=shard):
+            for block, scores, m in _scored_blocks(batches, shard):
+                excluded = [shard_columns(r, m) for r in block["rated_pos"]]
                 uids = block["user_id"].to_numpy()
                 rows = [(int(uids[u]), rank, int(m.pos[j]), float(scores[u, j]), int(m.row_pos[j]))
                         for u, order in enumerate(top_positions(scores, m.row_pos, top_n, excluded))
@@ -345,23 +254,20 @@ def top_n_blocked(users: DataFrame, shards: ItemShards, top_n: int,
         ranked = (ranked.withColumn("rank", F.row_number().over(
                       Window.partitionBy("user_id").orderBy(*order)).cast("int"))
                   .where(F.col("rank") <= top_n))
-    urls = shards.index_frame().select("idx", "url")
+    urls = shards.index.select("idx", "url")
     return ranked.join(urls, "idx").select("user_id", "rank", "url", "score", "row_pos")
 
 
 def scores_blocked(users: DataFrame, shards: ItemShards, exclude_rated: bool,
                    rated: DataFrame | None = None) -> DataFrame:
     """``(user_id, url, row_pos, score)`` for every positive score."""
-    spark = users.sparkSession
     parts = []
     for s_id, shard in enumerate(shards.shards):
-        bc = broadcast_matrix(spark, shard)
-
-        def run(batches, bc=bc):
-            for block, scores, index, m in _scored_blocks(batches, bc):
+        def run(batches, shard=shard):
+            for block, scores, m in _scored_blocks(batches, shard):
                 if exclude_rated:
-                    for u, cols in enumerate(_rated_local(block, index, m)):
-                        scores[u, cols] = 0.0
+                    for u, rated_pos in enumerate(block["rated_pos"]):
+                        scores[u, shard_columns(rated_pos, m)] = 0.0
                 uu, jj = np.nonzero(scores > 0)
                 uids = block["user_id"].to_numpy()
                 yield pd.DataFrame({"user_id": uids[uu], "idx": m.pos[jj], "score": scores[uu, jj]})
@@ -371,16 +277,13 @@ def scores_blocked(users: DataFrame, shards: ItemShards, exclude_rated: bool,
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    return merged.join(shards.index_frame(), "idx").select("user_id", "url", "row_pos", "score")
+    return merged.join(shards.index.drop("shard"), "idx").select("user_id", "url", "row_pos", "score")
 
 
 def item_rows(weights: DataFrame, vocabulary: DataFrame, shards: "ItemShards") -> DataFrame:
-    """``(idx, url[, t, v])``: items and their catalog positions; with several
-    shards each row also carries its weight vector (items with terms only)."""
-    if len(shards.shards) > 1:
-        return item_vectors(weights, vocabulary).join(shards.index.select("idx", "url"), "url")
-    # Items without terms have an all-zero row in the shard and score nothing.
-    return shards.index.select("idx", "url")
+    """``(url, t, v, idx)``: each item's weight vector and catalog position;
+    items without terms score nothing and are left out."""
+    return item_vectors(weights, vocabulary).join(shards.index.select("idx", "url"), "url")
 
 
 def item_vectors(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ builds it, so a model file is loaded once per worker.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable, Iterable, Iterator
 
 import numpy as np
@@ -33,15 +34,23 @@ SMILING, NOT_SMILING = "Smiling :)", "Not Smiling"
 # so a frame's first box carries the frame's own id.
 REGION_STRIDE = 1 << 40
 
-_BUILT: dict[DetectorFactory, Detector] = {}
+_BUILT: dict[str, Detector] = {}
 
 
-def _detector(factory: DetectorFactory) -> Detector:
-    """Build the detector once per Python worker process (keyed by the
-    factory itself, which the cache keeps alive)."""
-    if factory not in _BUILT:
-        _BUILT[factory] = factory()
-    return _BUILT[factory]
+class OncePerWorker:
+    """A factory whose detector each Python worker builds once, whatever the
+    caller passes. Tasks get new copies of the factory, so the name given here
+    is what they share."""
+
+    def __init__(self, factory: DetectorFactory):
+        self.name, self.factory = getattr(factory, "name", None) or uuid.uuid4().hex, factory
+
+    def __call__(self) -> Detector:
+        if self.name not in _BUILT:
+            while len(_BUILT) >= 8:
+                _BUILT.pop(next(iter(_BUILT)))
+            _BUILT[self.name] = self.factory()
+        return _BUILT[self.name]
 
 
 class ThresholdBoxDetector:
@@ -108,10 +117,13 @@ def _smiles(smile: Detector, gray: np.ndarray, box):
 
 def detect_faces(frames: DataFrame, face_factory: DetectorFactory = face_stub_factory) -> DataFrame:
     """One row per face box the detector finds in a frame's grey image."""
+    load_face = OncePerWorker(face_factory)
+
     def run(batches):
-        face = _detector(face_factory)
-        rows = [(fid, *f) for fid, gray in _frames_in(batches) for f in _faces(face, fid, gray)]
-        yield pd.DataFrame(rows, columns=["frame_id", "region_id", "x", "y", "w", "h"])
+        face = load_face()
+        for batch in batches:
+            rows = [(fid, *f) for fid, gray in _frames_in([batch]) for f in _faces(face, fid, gray)]
+            yield pd.DataFrame(rows, columns=["frame_id", "region_id", "x", "y", "w", "h"])
     ship_package(frames.sparkSession)
     return frames.select("frame_id", "height", "width", "data").mapInPandas(run, FACE_SCHEMA)
 
@@ -119,13 +131,16 @@ def detect_faces(frames: DataFrame, face_factory: DetectorFactory = face_stub_fa
 def detect_smiles(frames: DataFrame, face_factory: DetectorFactory = face_stub_factory,
                   smile_factory: DetectorFactory = smile_stub_factory) -> DataFrame:
     """One row per smile box inside each face box, relative to the face."""
+    load_face, load_smile = OncePerWorker(face_factory), OncePerWorker(smile_factory)
+
     def run(batches):
-        face, smile = _detector(face_factory), _detector(smile_factory)
-        rows = []
-        for fid, gray in _frames_in(batches):
-            for rid, x, y, w, h in _faces(face, fid, gray):
-                rows.extend((fid, rid, *s) for s in _smiles(smile, gray, (x, y, w, h)))
-        yield pd.DataFrame(rows, columns=["frame_id", "region_id", "x", "y", "w", "h"])
+        face, smile = load_face(), load_smile()
+        for batch in batches:
+            rows = []
+            for fid, gray in _frames_in([batch]):
+                for rid, x, y, w, h in _faces(face, fid, gray):
+                    rows.extend((fid, rid, *s) for s in _smiles(smile, gray, (x, y, w, h)))
+            yield pd.DataFrame(rows, columns=["frame_id", "region_id", "x", "y", "w", "h"])
     ship_package(frames.sparkSession)
     return frames.select("frame_id", "height", "width", "data").mapInPandas(run, SMILE_SCHEMA)
 
@@ -134,21 +149,24 @@ def face_smile_labels(frames: DataFrame, face_factory: DetectorFactory = face_st
                       smile_factory: DetectorFactory = smile_stub_factory) -> DataFrame:
     """One row per face: its label, smile count and first smile box in frame
     coordinates (NULL without a smile)."""
+    load_face, load_smile = OncePerWorker(face_factory), OncePerWorker(smile_factory)
+
     def run(batches):
-        face, smile = _detector(face_factory), _detector(smile_factory)
-        rows = []
-        for fid, gray in _frames_in(batches):
-            for rid, x, y, w, h in _faces(face, fid, gray):
-                found = sorted(_smiles(smile, gray, (x, y, w, h)))
-                first = found[0] if found else None
-                rows.append((fid, rid, x, y, w, h, SMILING if found else NOT_SMILING, len(found),
-                             x + first[0] if first else None, y + first[1] if first else None,
-                             first[2] if first else None, first[3] if first else None))
-        cols = ["frame_id", "region_id", "x", "y", "w", "h", "label", "n_smiles", "sx", "sy", "sw", "sh"]
-        pdf = pd.DataFrame(rows, columns=cols)
-        for c in ["sx", "sy", "sw", "sh"]:
-            pdf[c] = pdf[c].astype("Int32")
-        yield pdf
+        face, smile = load_face(), load_smile()
+        for batch in batches:
+            rows = []
+            for fid, gray in _frames_in([batch]):
+                for rid, x, y, w, h in _faces(face, fid, gray):
+                    found = sorted(_smiles(smile, gray, (x, y, w, h)))
+                    first = found[0] if found else None
+                    rows.append((fid, rid, x, y, w, h, SMILING if found else NOT_SMILING, len(found),
+                                 x + first[0] if first else None, y + first[1] if first else None,
+                                 first[2] if first else None, first[3] if first else None))
+            cols = ["frame_id", "region_id", "x", "y", "w", "h", "label", "n_smiles", "sx", "sy", "sw", "sh"]
+            pdf = pd.DataFrame(rows, columns=cols)
+            for c in ["sx", "sy", "sw", "sh"]:
+                pdf[c] = pdf[c].astype("Int32")
+            yield pdf
     ship_package(frames.sparkSession)
     return frames.select("frame_id", "height", "width", "data").mapInPandas(run, LABEL_SCHEMA)
 

@@ -106,9 +106,10 @@ def legacy_features(catalog: DataFrame) -> DataFrame:
 def items_by_url(catalog: DataFrame, urls: DataFrame, url_col: str = "url") -> DataFrame:
     """Catalog rows whose ``url`` is among ``urls``; exact, case-sensitive.
 
-    A semi join: a key listed many times still returns its row once.
+    Urls are made distinct first, map-side, so a url that fills much of the list
+    does not land in one task.
     """
-    keys = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull())
+    keys = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
     return catalog.join(keys, "url", "left_semi").select(*catalog.columns)
 
 

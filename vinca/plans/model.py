@@ -69,14 +69,15 @@ def vocabulary(spark: SparkSession, tables_dir: str, stop_words=ENGLISH_STOP_WOR
     return vocab
 
 
-def fit_content_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_content_model(spark: SparkSession, tables_dir: str, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     """Fit and store the live model; returns the stored item weights."""
-    return fit(spark, read_table(spark, tables_dir, "games")).weights
+    return fit(spark, read_table(spark, tables_dir, "games"), stop_words=stop_words).weights
 
 
-def tfidf_weights_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tfidf_weights_legacy(spark: SparkSession, tables_dir: str, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
     """The earlier model's item weights."""
-    return fit(spark, read_table(spark, tables_dir, "games"), legacy=True, save=False).weights
+    return fit(spark, read_table(spark, tables_dir, "games"), legacy=True, save=False,
+               stop_words=stop_words).weights
 
 
 def model_ctes(features_sql: str, max_terms: int, games: str = "games") -> str:

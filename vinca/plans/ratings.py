@@ -12,7 +12,7 @@ from vinca.plans.catalog import CLEANED_CATALOG_SQL, ITEMS_BY_NAME_SQL
 from vinca.plans.model import LIVE_FEATURES_SQL
 from vinca.plans.recommender import CURRENT_RATINGS_CTE, recommend_sql
 from vinca.session import fresh_dir, write_snapshot
-from vinca.sources import store
+from vinca.sources import files, store
 from vinca.sources.tables import read_table
 
 
@@ -83,28 +83,30 @@ def _classified(spark, tables_dir):
                               read_table(spark, tables_dir, "accounts"), index)
 
 
-def log_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted page visits appended to a view log.
+def log_views(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Accepted page visits appended to the interaction log under ``root`` (a
+    new store by default).
 
     A rerun over the same events appends nothing new: seqs already in the log
     are skipped.
     """
-    views = rt.accepted_views(_classified(spark, tables_dir))
-    log_path = fresh_dir(spark, "interaction_log")
-    store.append_new(spark, views, log_path, "seq")
-    return spark.read.parquet(log_path)
+    log_path = f"{root or fresh_dir(spark, 'ratings_store')}/interaction_log"
+    store.append_new(spark, rt.accepted_views(_classified(spark, tables_dir)), log_path, "seq")
+    return spark.read.parquet(log_path).where(F.col("interaction_type") == "view")
 
 
-def record_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_ratings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Apply incoming ratings in batch.
 
-    Rejected events go to a quarantine table with their status, accepted ones
-    are appended to an interaction log (each seq once), and the new current
-    ratings are written as a fresh snapshot, which is returned.
+    Events are classified once. Rejected ones go to a quarantine table with
+    their status, accepted ones to the interaction log, both under ``root`` (a
+    new store by default) and each seq once. The new current ratings, earlier
+    runs' included, are written as a fresh snapshot, which is returned.
     """
-    classified = _classified(spark, tables_dir).where(F.col("interaction_type") == "rating")
-    root = fresh_dir(spark, "ratings_store")
-    classified.where(F.col("status") != rt.OK).write.parquet(f"{root}/quarantine")
+    root = root or fresh_dir(spark, "ratings_store")
+    classified = write_snapshot(
+        _classified(spark, tables_dir).where(F.col("interaction_type") == "rating"), "classified_ratings")
+    store.append_new(spark, classified.where(F.col("status") != rt.OK), f"{root}/quarantine", "seq")
     accepted = (classified.where(F.col("status") == rt.OK)
                 .select("seq", "ts", "user_id", "item_url", "interaction_type", "value"))
     store.append_new(spark, accepted, f"{root}/interaction_log", "seq")
@@ -113,16 +115,19 @@ def record_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_snapshot(snapshot, "current_ratings")
 
 
-def register_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Signup decisions; accepted users are appended to an accounts table."""
-    accounts = read_table(spark, tables_dir, "accounts")
-    decided = rt.register_accounts(accounts, read_table(spark, tables_dir, "signup_requests"))
-    path = fresh_dir(spark, "register_accounts")
-    decided.write.parquet(f"{path}/decisions")
-    decided = spark.read.parquet(f"{path}/decisions")
+def register_accounts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Signup decisions; accepted users are appended to the accounts table
+    under ``root`` (a new store by default), where later runs find them: their
+    names are taken and new ids follow theirs."""
+    path = f"{root or fresh_dir(spark, 'accounts_store')}/accounts"
+    accounts = read_table(spark, tables_dir, "accounts").select("user_id", "username", "created_at")
+    if files.exists(spark, path):
+        accounts = accounts.unionByName(spark.read.parquet(path))
+    decided = write_snapshot(
+        rt.register_accounts(accounts, read_table(spark, tables_dir, "signup_requests")), "signup_decisions")
     (decided.where(F.col("status") == rt.OK)
      .select("user_id", "username", F.current_timestamp().alias("created_at"))
-     .write.mode("append").parquet(f"{path}/accounts"))
+     .write.mode("append").parquet(path))
     return decided
 
 

@@ -45,6 +45,11 @@ HEADER_COLUMNS = {
 }
 
 
+# Spark's casts also take suffixes such as ``5d``, which are no numbers here.
+NUMBER = r"(?i)^\s*[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|inf|infinity|nan)\s*$"
+WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
+
+
 def csv_headers(spark: SparkSession, path: str) -> list[str]:
     """The header names of the CSV at ``path``; only the header is read."""
     return spark.read.options(**CSV_OPTIONS).csv(path).columns
@@ -64,12 +69,14 @@ def _typed(c: Column, kind: str) -> Column:
     text = _text(c)
     if kind == "string":
         return text
-    number = text.try_cast("double")
+    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
     if kind == "double":
         return F.when(~F.isnan(number), number)
     whole = number.isNotNull() & ~F.isnan(number) & (number == F.floor(number)) \
         & (F.abs(number) < F.lit(9.2e18))
-    return F.when(whole, number.cast("long"))
+    # Whole numbers are read as such, since a double rounds the larger ones.
+    return F.coalesce(F.when(text.rlike(WHOLE_NUMBER), F.trim(text).try_cast("long")),
+                      F.when(whole, number.cast("long")))
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
