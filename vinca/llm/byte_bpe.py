@@ -156,7 +156,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
         ranks = load_ranks(ranks_path)
         for part in parts:
             at = 0
-            for texts in pretokens.batches(part.column("text").to_pylist()):
+            for texts in pretokens.text_runs(part.column("text")):
                 ids = ranks.encode(texts)
                 ends = [np.cumsum(ranks.lengths[i]) for i in ids]
                 offsets = _offsets(ids)

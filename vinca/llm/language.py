@@ -12,20 +12,24 @@ alike.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from vinca.llm.pretokens import batches as text_runs
+from vinca.llm.pretokens import text_runs
 
-DOCS_PER_LANGUAGE = 100
+DOCS_PER_LANGUAGE = 60
 CHARS_PER_DOC = 500
 BLOCK = 256
 MAX_LETTERS = 120
 UNKNOWN = "und"
+PREDICTION = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()),
+                           T.StructField("phrase_rate", T.DoubleType())])
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -124,7 +128,7 @@ class CrossParser:
         return found, sizes
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load_parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     """The parser for these samples, compiled once per worker."""
     return CrossParser(samples)
@@ -170,11 +174,11 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
     language). Of languages with equal counts the first by name wins. The input
     columns come back as the struct ``doc``, so no name can clash.
     """
-    def run(batches):
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parser = load_parser(samples) if samples else None
-        for batch in batches:
+        for column in columns:
             names, scores, rates = [], [], []
-            for texts in text_runs(batch.column("text").to_pylist()):
+            for texts in text_runs(column):
                 if parser is None:
                     names += [UNKNOWN] * len(texts)
                     scores += [0.0] * len(texts)
@@ -188,11 +192,8 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
                 names += [parser.languages[i] if k else UNKNOWN for i, k in zip(found.argmin(axis=1), known)]
                 scores += np.where(known, score, 0.0).tolist()
                 rates += np.where(known, order[:, 0] / np.maximum(sizes, 1), 1.0).tolist()
-            prediction = pa.StructArray.from_arrays(
-                [pa.array(names), pa.array(scores), pa.array(rates)], ["lang", "score", "phrase_rate"])
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), prediction], names=["doc", "prediction"])
-
-    rows = docs.select(F.struct("*").alias("doc"), "text")
-    kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(
-        run, f"doc {kind}, prediction struct<lang: string, score: double, phrase_rate: double>")
+            yield pa.StructArray.from_arrays(
+                [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rates, pa.float64())],
+                PREDICTION.names)
+
+    return docs.select(F.struct("*").alias("doc"), F.arrow_udf(run, PREDICTION)("text").alias("prediction"))

@@ -15,6 +15,9 @@ import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+
+from vinca.llm.words import runs
 
 # Symbols: letter, number, other, white space inside a run, a run's last
 # character when it is a space or something else, an apostrophe that begins a
@@ -159,16 +162,8 @@ def cut(texts: list[str]) -> list[list[str]]:
     return out
 
 
-def batches(texts: list[str | None], max_chars: int = 1 << 20):
-    """Split ``texts`` into runs of about ``max_chars`` characters, so that the
-    arrays made for one run stay small. A longer text is a run of its own."""
-    run, chars = [], 0
-    for text in texts:
-        text = text or ""
-        if run and chars + len(text) > max_chars:
-            yield run
-            run, chars = [], 0
-        run.append(text)
-        chars += len(text)
-    if run:
-        yield run
+def text_runs(column: pa.Array, max_bytes: int = 1 << 20):
+    """A text column as lists of strings, null as empty, about ``max_bytes`` at
+    a time, so that what is made for one run stays small."""
+    for _, part in runs(column, max_bytes):
+        yield [text or "" for text in part.to_pylist()]

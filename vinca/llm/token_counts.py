@@ -167,7 +167,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     def run(batches):
         transducer = load_transducer(tokenizer_path)
         for batch in batches:
-            counts = [n for texts in pretokens.batches(batch.column("text").to_pylist())
+            counts = [n for texts in pretokens.text_runs(batch.column("text"))
                       for n in transducer.count(texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts, pa.int64())],

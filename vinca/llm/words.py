@@ -108,7 +108,7 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def runs(column: pa.Array, max_bytes: int = 1 << 21):
+def runs(column: pa.Array, max_bytes: int = 1 << 20):
     """Split a text column into slices of about ``max_bytes`` bytes, with the
     number of each slice's first row. Arrays made for one slice stay small; a
     longer text is a slice of its own."""
