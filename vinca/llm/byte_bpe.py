@@ -20,7 +20,7 @@ from vinca.llm import pretokens
 from vinca.llm.words import HashIndex
 
 # Kept pre-tokens per worker (about 200 bytes each); beyond it they start anew.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 200_000
 
 NO_PAIR = (1 << 31) - 1
 

@@ -122,6 +122,8 @@ def runs(column: pa.Array, max_bytes: int = 1 << 20):
         held += size
     if at < len(column):
         yield at, column.slice(at)
+    # Workers outlive their tasks; what this one no longer needs goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def _edges(column: pa.Array) -> np.ndarray:
