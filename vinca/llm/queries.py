@@ -59,10 +59,14 @@ def text_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def equal_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact duplicates up to white space, with each text's digest."""
+    """Exact duplicates up to white space, with each text's digest. One row
+    per input row, also where ids repeat or are missing."""
     docs = _documents(spark, tables_dir)
     digests = docs.select("doc_id", F.sha2(exact_dedup.normalised().cast("binary"), 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+    groups = exact_dedup.exact_duplicates(docs).dropDuplicates(["doc_id"])
+    return digests.join(groups, "doc_id", "left").select(
+        "doc_id", "keep_id", F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce("kept", F.lit(True)).alias("kept"), "text_sha256")
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
