@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vinca.llm import pretokens
+from vinca.llm.batches import small_batches
 from vinca.llm.words import HashIndex
 
 # Kept pre-tokens per worker (about 200 bytes each); beyond it they start anew.
@@ -168,7 +169,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
                 at += len(texts)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return small_batches(docs).select("doc_id", "text").mapInArrow(
         run, f"doc_id {id_type}, ids array<int>, ends array<int>")
 
 
@@ -187,4 +188,4 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
             yield part.append_column("decoded", pa.array(texts, pa.binary()))
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tokens.schema)
-    return tokens.mapInArrow(run, f"{kinds}, decoded binary")
+    return small_batches(tokens).mapInArrow(run, f"{kinds}, decoded binary")

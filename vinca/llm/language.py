@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vinca.llm.batches import small_batches
 from vinca.llm.pretokens import text_runs
 
 DOCS_PER_LANGUAGE = 60
@@ -196,4 +197,5 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rates, pa.float64())],
                 PREDICTION.names)
 
-    return docs.select(F.struct("*").alias("doc"), F.arrow_udf(run, PREDICTION)("text").alias("prediction"))
+    return small_batches(docs).select(F.struct("*").alias("doc"),
+                                      F.arrow_udf(run, PREDICTION)("text").alias("prediction"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinca.llm import words as W
+from vinca.llm.batches import small_batches
 from vinca.session import write_snapshot
 
 FREQUENT_WORDS = 500      # with a symbol of their own
@@ -54,7 +55,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                     [pa.array(found.view(np.int64)), pa.array(classes[first]), pa.array(n, pa.int64())],
                     names=["word", "ending", "n"])
 
-    return (docs.select("text").mapInArrow(run, "word long, ending int, n long")
+    return (small_batches(docs).select("text").mapInArrow(run, "word long, ending int, n long")
             .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
 
 
@@ -95,7 +96,7 @@ def count_transitions(docs: DataFrame, words: np.ndarray, counts: np.ndarray, ow
                                          names=["pair", "n"])
 
     table = np.zeros(size * size)
-    pairs = (docs.select("text").mapInArrow(run, "pair int, n long").groupBy("pair")
+    pairs = (small_batches(docs).select("text").mapInArrow(run, "pair int, n long").groupBy("pair")
              .agg(F.sum("n").alias("n")).toArrow())
     table[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
     return table.reshape(size, size)
@@ -211,7 +212,7 @@ def score(docs: DataFrame, training: DataFrame, own: int = FREQUENT_WORDS,
     id_type = docs.schema["doc_id"].dataType.simpleString()
     # Written once, so that the row numbers made here stay as they are.
     rows = write_snapshot(
-        docs.select("doc_id", "text").mapInArrow(
+        small_batches(docs).select("doc_id", "text").mapInArrow(
             run, f"row long, doc_id {id_type}, n_tokens long, n_known long, base_score double, "
                  "score double, rare array<long>")
         .withColumn("row", F.struct(F.spark_partition_id().alias("part"), "row")), "text-scores")

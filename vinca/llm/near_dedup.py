@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinca.llm import words as W
+from vinca.llm.batches import small_batches
 from vinca.llm.id_filter import only_ids
 from vinca.session import write_snapshot
 
@@ -77,7 +78,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                     names=["doc_id", "n_shingles", "set_hash", "bands"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return small_batches(docs).select("doc_id", "text").mapInArrow(
         run, f"doc_id {id_type}, n_shingles long, set_hash binary, bands array<long>")
 
 
@@ -94,7 +95,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                     names=["doc_id", "shingles"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, shingles array<long>")
+    return small_batches(docs).select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, shingles array<long>")
 
 
 def candidate_pairs(classes: DataFrame, min_percent: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinca.llm import words as W
+from vinca.llm.batches import small_batches
 
 BUCKETS = 1 << 16
 TRUSTED_DOCS = 20_000
@@ -120,7 +121,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = TRUSTED_D
             names=["bucket", "whole", "target"])
 
     whole, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for r in (rows.mapInArrow(run, "bucket int, whole long, target long").groupBy("bucket")
+    for r in (small_batches(rows).mapInArrow(run, "bucket int, whole long, target long").groupBy("bucket")
               .agg(F.sum("whole").alias("whole"), F.sum("target").alias("target")).collect()):
         whole[r["bucket"]], target[r["bucket"]] = r["whole"], r["target"]
     if not target.sum():
@@ -157,6 +158,6 @@ def judge(docs: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE) ->
     kinds = ", ".join(f"{c} long" for c in counts)
     failed = (F.col("n_words") < MIN_WORDS) | \
         (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, {kinds}, score double")
+    return (small_batches(docs).select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, {kinds}, score double")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinca.llm import pretokens
+from vinca.llm.batches import small_batches
 
 # Kept pre-token counts and compiled transitions per worker (about 100 and 300
 # bytes each); beyond it they start anew.
@@ -176,5 +177,5 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0))
                         .cast("long").alias("n_bytes"))
-    return (texts.mapInArrow(run, f"doc_id {id_type}, n_bytes long, n_tokens long")
+    return (small_batches(texts).mapInArrow(run, f"doc_id {id_type}, n_bytes long, n_tokens long")
             .withColumn("over_limit", F.col("n_tokens") > limit))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinca.llm import words as W
+from vinca.llm.batches import small_batches
 from vinca.session import fresh_dir, write_snapshot
 
 SEQUENCE_LENGTH = 2048
@@ -192,7 +193,7 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, folder: str | None = N
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (docs.select("doc_id", "text").repartitionByRange(parts, "doc_id")
+    ordered = (small_batches(docs).select("doc_id", "text").repartitionByRange(parts, "doc_id")
                .sortWithinPartitions("doc_id"))
     return write_snapshot(ordered.mapInArrow(
         run, f"part int, file string, doc_id {id_type}, start long, n_tokens long"), "token-index")
