@@ -48,6 +48,9 @@ def test_byte_bpe_ids_and_round_trip(spark, awkward):
         assert [text.encode()[a:b] for a, b in zip([0, *r["ends"]], r["ends"])] == \
             [own.decode_single_token_bytes(i) for i in r["ids"]]
     assert len(rows) == len(awkward_texts())
+    at_once = byte_bpe.round_trip(awkward, RANKS)
+    assert sorted(at_once.collect()) == sorted(rows)
+    assert at_once.schema == byte_bpe.decode(byte_bpe.encode(awkward, RANKS), RANKS).schema
 
 
 def test_token_counts(awkward):
@@ -91,6 +94,7 @@ def test_word_tokenizer_equals_library():
 
 def test_empty_tables(empty):
     assert byte_bpe.decode(byte_bpe.encode(empty, RANKS), RANKS).count() == 0
+    assert byte_bpe.round_trip(empty, RANKS).count() == 0
     assert token_counts.count_tokens(empty, COUNTED).count() == 0
     assert token_files.read_documents(token_files.write_sequences(empty, WORDED)).count() == 0
 

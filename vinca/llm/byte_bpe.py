@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -144,6 +145,36 @@ def _offsets(parts: list) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum([len(p) for p in parts])]), pa.int32())
 
 
+def _encoded(ranks: Ranks, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``ids`` and ``ends`` of a batch of documents, in short runs."""
+    at = 0
+    for texts in pretokens.text_runs(part.column("text")):
+        ids = ranks.encode(texts)
+        ends = [np.cumsum(ranks.lengths[i]) for i in ids]
+        offsets = _offsets(ids)
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id").slice(at, len(texts)),
+             pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))),
+             pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ends), pa.int32()))],
+            names=["doc_id", "ids", "ends"])
+        at += len(texts)
+
+
+def _decoded(ranks: Ranks, part: pa.RecordBatch) -> pa.RecordBatch:
+    """``part`` with the bytes of its ``ids`` as ``decoded``."""
+    ids, ends = part.column("ids"), part.column("ends")
+    flat, bounds = ids.flatten().to_numpy(), ids.offsets.to_numpy()
+    flat_ends = ends.flatten().to_numpy()
+    bounds = bounds - bounds[0]
+    texts = [ranks.decode(flat[a:b], flat_ends[a:b]).tobytes()
+             for a, b in zip(bounds[:-1], bounds[1:])]
+    return part.append_column("decoded", pa.array(texts, pa.binary()))
+
+
+def _token_columns(docs: DataFrame) -> str:
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, ends array<int>"
+
+
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Token ids of every whole text, without special tokens.
 
@@ -156,36 +187,32 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def run(parts):
         ranks = load_ranks(ranks_path)
         for part in parts:
-            at = 0
-            for texts in pretokens.text_runs(part.column("text")):
-                ids = ranks.encode(texts)
-                ends = [np.cumsum(ranks.lengths[i]) for i in ids]
-                offsets = _offsets(ids)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").slice(at, len(texts)),
-                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))),
-                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ends), pa.int32()))],
-                    names=["doc_id", "ids", "ends"])
-                at += len(texts)
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return small_batches(docs).select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, ids array<int>, ends array<int>")
+            yield from _encoded(ranks, part)
+
+    return small_batches(docs).select("doc_id", "text").mapInArrow(run, _token_columns(docs))
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """The bytes that ids stand for: adds ``decoded binary`` to the rows of
-    ``encode``. Empty arrays give empty bytes."""
+    ``encode``. Empty arrays give empty bytes. Decode a written table of ids;
+    ``round_trip`` encodes and decodes in one go."""
     def run(parts):
         ranks = load_ranks(ranks_path)
         for part in parts:
-            ids, ends = part.column("ids"), part.column("ends")
-            flat, bounds = ids.flatten().to_numpy(), ids.offsets.to_numpy()
-            flat_ends = ends.flatten().to_numpy()
-            bounds = bounds - bounds[0]
-            texts = [ranks.decode(flat[a:b], flat_ends[a:b]).tobytes()
-                     for a, b in zip(bounds[:-1], bounds[1:])]
-            yield part.append_column("decoded", pa.array(texts, pa.binary()))
+            yield _decoded(ranks, part)
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tokens.schema)
     return small_batches(tokens).mapInArrow(run, f"{kinds}, decoded binary")
+
+
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """The rows of ``encode`` with ``decoded binary``, the bytes that their ids
+    decode to. One Python worker does both, so ids do not pass between two."""
+    def run(parts):
+        ranks = load_ranks(ranks_path)
+        for part in parts:
+            for tokens in _encoded(ranks, part):
+                yield _decoded(ranks, tokens)
+
+    return small_batches(docs).select("doc_id", "text").mapInArrow(
+        run, f"{_token_columns(docs)}, decoded binary")

@@ -36,7 +36,7 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of every document's token ids and of the text they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    tokens = byte_bpe.decode(byte_bpe.encode(_documents(spark, tables_dir), ranks), ranks)
+    tokens = byte_bpe.round_trip(_documents(spark, tables_dir), ranks)
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
