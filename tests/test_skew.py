@@ -2,6 +2,7 @@
 these tests) gives the same answers as plain Python."""
 
 import datetime as dt
+import random
 
 from vinca.operators import assistant as asst
 from vinca.operators import ratings as rt
@@ -44,3 +45,31 @@ def test_hot_user_history_positions(spark):
             want.add((u, pos, r["item_url"]))
     assert {(r["user_id"], r["pos"], r["item_url"]) for r in got} == want
     assert max(r["pos"] for r in got if r["user_id"] == 7) == 300
+
+
+def test_hot_moment_page_lookup(spark):
+    """Nearly all questions and pages fall into one minute."""
+    rnd = random.Random(5)
+    asks = [(c, 1, T0 + dt.timedelta(seconds=rnd.randint(0, 59))) for c in range(2000)]
+    asks += [(5000, 1, None), (5001, 1, T0 - dt.timedelta(days=2)), (5002, 1, T0 + dt.timedelta(days=9))]
+    pages = [(p, T0 + dt.timedelta(seconds=rnd.randint(0, 59))) for p in range(300)]
+    pages += [(900, T0 - dt.timedelta(days=1)), (901, None)]
+    got = asst.latest_page_before(spark.createDataFrame(asks, "conv_id long, turn int, ts timestamp"),
+                                  spark.createDataFrame(pages, "page_id long, fetched_at timestamp")).collect()
+    want = {}
+    for c, _, ts in asks:
+        known = [(at, p) for p, at in pages if ts and at and at <= ts]
+        want[c] = max(known)[1] if known else None
+    assert {r["conv_id"]: r["page_id"] for r in got} == want and len(got) == len(asks)
+
+
+def test_salted_event_lookup(spark):
+    """One title and one user hold most events; the answer does not change."""
+    events = spark.createDataFrame(
+        [(i, T0, "ann" if i % 9 else "nobody", "Chess" if i % 7 else None, "rating", str(i % 6)) for i in range(900)],
+        "seq long, ts timestamp, username string, item_name string, interaction_type string, raw_value string")
+    accounts = spark.createDataFrame([(1, "ann"), (2, "bob")], "user_id long, username string")
+    index = spark.createDataFrame([("chess", "u1", "Chess", 0)], "name_key string, url string, name string, row_pos long")
+    plain, salted = (rt.classify_events(events, accounts, index, salts) for salts in (1, 8))
+    assert sorted(map(str, salted.collect())) == sorted(map(str, plain.collect()))
+    assert plain.schema == salted.schema and plain.where("status = 'ok'").count() > 500

@@ -90,6 +90,21 @@ def test_refresh_stream_equals_batch(spark, tables_dir, duck):
     assert_same_rows(s_rec.read_lists(spark, root), ratings.REFRESH_RECOMMENDATIONS_STREAM_SQL, duck)
 
 
+def test_refresh_stream_reads_a_compacted_copy(spark, tables_dir, duck, monkeypatch):
+    monkeypatch.setattr(s_rec, "COMPACT_EVERY", 2)
+    accounts, index = streams._static(spark, tables_dir)
+    model = fit(spark, read_table(spark, tables_dir, "games"))
+    logged = read_table(spark, tables_dir, "interaction_log")
+    root = run_in_two_halves(
+        spark, tables_dir, "incoming_events",
+        lambda s, r: s_rec.refresh_stream(s, accounts, index, logged, model, r,
+                                          matrix=recommender._matrix(model, "auto")))
+    assert_same_rows(s_rec.read_lists(spark, root), ratings.REFRESH_RECOMMENDATIONS_STREAM_SQL, duck)
+    paths = s_rec.rating_paths(spark, root, 5, range(s_rec.USER_BUCKETS))
+    assert {path.split(root)[1].split("/attempt")[0] for path in paths} == \
+        {"/compacted/batch_id=3", "/accepted/batch_id=4", "/accepted/batch_id=5"}
+
+
 def test_assistant_stream_equals_batch(spark, tables_dir, duck):
     root = run_in_two_halves(spark, tables_dir, "utterances", s_asst.replies_stream)
     assert_same_rows(s_asst.read_session_replies(spark, root), assistant.ANSWER_UTTERANCES_SQL, duck)

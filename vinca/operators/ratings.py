@@ -117,18 +117,31 @@ def cold_start_users(accounts: DataFrame, counts: DataFrame) -> DataFrame:
                     F.coalesce(F.col("n_ratings"), F.lit(0)).cast("long").alias("n_ratings")))
 
 
-def resolve_users(names: DataFrame, accounts: DataFrame, name_col: str = "username") -> DataFrame:
+def _look_up(rows: DataFrame, table: DataFrame, salts: int) -> DataFrame:
+    """``rows`` with the columns of ``table`` of equal ``_key``. With ``salts``
+    above 1, rows of one key are spread over that many tasks by their ``seq``
+    and the table is repeated for each, for plans that adaptive execution does
+    not split."""
+    if salts == 1:
+        return rows.join(table, "_key", "left").drop("_key")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return (rows.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(salts)).cast("int"))
+            .join(copies, ["_key", "_salt"], "left").drop("_key", "_salt"))
+
+
+def resolve_users(names: DataFrame, accounts: DataFrame, name_col: str = "username",
+                  salts: int = 1) -> DataFrame:
     """Add ``user_id`` for an exactly equal account username (NULL if none)."""
-    acc = accounts.select(F.col("username").alias(name_col), "user_id")
-    return names.join(acc, name_col, "left")
+    acc = accounts.select(F.col("username").alias("_key"), "user_id")
+    return _look_up(names.withColumn("_key", F.col(name_col)), acc, salts)
 
 
-def resolve_items(names: DataFrame, name_index: DataFrame, name_col: str = "item_name") -> DataFrame:
+def resolve_items(names: DataFrame, name_index: DataFrame, name_col: str = "item_name",
+                  salts: int = 1) -> DataFrame:
     """Add ``url`` and ``row_pos`` of the first catalog item whose lower-cased
     title equals the lower-cased ``name_col``; NULL when nothing matches."""
     idx = name_index.select(F.col("name_key").alias("_key"), "url", "row_pos")
-    return (names.join(idx, F.lower(F.col(name_col)) == F.col("_key"), "left")
-            .drop("_key"))
+    return _look_up(names.withColumn("_key", F.lower(F.col(name_col))), idx, salts)
 
 
 def rating_history(current: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -144,12 +157,14 @@ def rating_history(current: DataFrame, catalog: DataFrame) -> DataFrame:
     return ranked.select("user_id", "pos", "item_url", "value", "ts", "name", "icon_url")
 
 
-def classify_events(events: DataFrame, accounts: DataFrame, name_index: DataFrame) -> DataFrame:
+def classify_events(events: DataFrame, accounts: DataFrame, name_index: DataFrame,
+                    salts: int = 1) -> DataFrame:
     """``(seq, ts, status, user_id, item_url, interaction_type, value)`` for
     every distinct event: unknown user first, then the rating value, then the
-    title. Rejected events keep their status and NULL ids."""
+    title. Rejected events keep their status and NULL ids. ``salts`` spreads the
+    events of one user or title over that many tasks."""
     events = events.dropDuplicates(["seq"])
-    resolved = resolve_items(resolve_users(events, accounts), name_index)
+    resolved = resolve_items(resolve_users(events, accounts, salts=salts), name_index, salts=salts)
     checked = with_rating_status(resolved, "raw_value", "range", "_value_status", "_value")
     is_rating = F.col("interaction_type") == "rating"
     status = (F.when(F.col("user_id").isNull(), F.lit(UNKNOWN_USER))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinca.operators import ratings as rt
-from vinca.streaming.common import read_batches, run_available, write_batch
+from vinca.streaming.common import HOT_KEY_SALTS, read_batches, run_available, write_batch
 
 RATING_SCHEMA = "user_id long, item_url string, value double, ts timestamp, seq long"
 EVENT_SCHEMA = ("seq long, ts timestamp, status string, user_id long, item_url string, "
@@ -49,7 +49,7 @@ def ingest_events_stream(events_stream: DataFrame, accounts: DataFrame, name_ind
     are appended to the interaction log, rejected ones to the quarantine,
     each batch into its own folder.
     """
-    classified = rt.classify_events(events_stream, accounts, name_index)
+    classified = rt.classify_events(events_stream, accounts, name_index, HOT_KEY_SALTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
