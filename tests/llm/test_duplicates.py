@@ -75,6 +75,22 @@ def test_near_duplicates_in_families(spark):
     assert Counter(c for _, c in want.values()).most_common(1)[0][1] > 100
 
 
+def test_near_duplicates_of_a_text_that_is_not_there(spark, monkeypatch):
+    """Edited copies without their original: most are linked with a few others
+    only. Small cells, so that buckets are dealt over several."""
+    monkeypatch.setattr(near_dedup, "CELL_TEXTS", 60)
+    rng = random.Random(7)
+    original, texts = [f"{rng.choice(WORDS)}{i}" for i in range(200)], {}
+    for i in range(400):
+        copy = original.copy()
+        for at in rng.sample(range(200), 4):
+            copy[at] = f"edit{rng.randint(0, 10 ** 9)}"
+        texts[i] = " ".join(copy)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == linked(texts)
+
+
 def test_rows_without_an_id_and_repeated_rows(repeated, empty):
     rows = near_dedup.near_duplicates(repeated).collect()
     assert len(rows) == repeated.count()
