@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinca.llm import (byte_bpe, exact_dedup, language, language_model, mixing, near_dedup, quality,
+from vinca.llm import (byte_bpe, decontamination, exact_dedup, language, language_model, mixing, near_dedup, quality,
                        sharding, token_counts, token_files)
 from vinca.session import ship_package
 
@@ -98,3 +98,14 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's token count."""
     return token_counts.count_tokens(_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document also stands in the benchmark, and in which items."""
+    found = decontamination.find_overlaps(_documents(spark, tables_dir),
+                                          spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    items = F.array_sort(F.col("overlap.items").cast("array<string>"))
+    return found.select(
+        "doc.doc_id", "overlap.n_words", "overlap.n_hit", F.size("overlap.items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items).cast("binary"), 256).alias("items_sha256"),
+        (F.col("overlap.n_hit") > 0).alias("contaminated"))

@@ -132,11 +132,12 @@ def _edges(column: pa.Array) -> np.ndarray:
 
 
 def words(column: pa.Array, lower: bool = False, part: bool = False,
-          unless: frozenset[bytes] = frozenset()) -> Words:
+          unless: frozenset[bytes] = frozenset(), inside_word: bytes = _IS_WORD) -> Words:
     """The words of every text of a ``large_string`` column; null texts have
     none. ``lower`` turns A-Z into a-z first, unless the texts hold one of the
     byte strings in ``unless``. ``part`` also begins a word at
-    each punctuation mark ``.,;:!?`` behind a letter A-Z or a-z."""
+    each punctuation mark ``.,;:!?`` behind a letter A-Z or a-z.
+    ``inside_word`` has a 1 for every byte that words are made of."""
     edges = _edges(column) if len(column) else np.zeros(1, np.int64)
     buffer = column.buffers()[2]
     raw = memoryview(buffer)[edges[0]:edges[-1]].tobytes() if buffer else b""
@@ -144,7 +145,7 @@ def words(column: pa.Array, lower: bool = False, part: bool = False,
         raw = raw.translate(_LOWER)
     edges = edges - edges[0]
     data = np.frombuffer(raw, np.uint8)
-    inside = np.frombuffer(raw.translate(_IS_WORD), np.bool_)
+    inside = np.frombuffer(raw.translate(inside_word), np.bool_)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins_text = edges[:-1][edges[:-1] < len(data)]
@@ -163,6 +164,45 @@ def words(column: pa.Array, lower: bool = False, part: bool = False,
     return found._replace(hashes=found.spans(starts, stops))
 
 
+def _pieces(column: pa.Array, inside_word: bytes, max_bytes: int):
+    """A column as one or more columns of about ``max_bytes``. A longer text is
+    cut between words and its pieces follow each other as rows of their own."""
+    edges = _edges(column)
+    if not len(column) or edges[-1] - edges[0] <= 2 * max_bytes:
+        yield column
+        return
+    data = memoryview(column.buffers()[2])
+    at, end = int(edges[0]), int(edges[-1])
+    while at < end:
+        stop = min(at + max_bytes, end)
+        while stop < end:
+            ahead = data[stop:stop + 4096].tobytes().translate(inside_word)
+            gap = ahead.find(0)
+            stop = min(stop + (gap if gap >= 0 else len(ahead)), end)
+            if gap >= 0:
+                break
+        bounds = np.array([at, *edges[(edges > at) & (edges < stop)], stop], np.int64)
+        yield pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), column.buffers()[2])
+        at = stop
+
+
+def word_hashes(column: pa.Array, lower: bool = False, inside_word: bytes = _IS_WORD,
+                max_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of every text, and for each text the number of its
+    first word (one more at the end). Works through long texts in pieces, so
+    that beside the hashes only what one piece needs is held."""
+    edges = _edges(column) if len(column) else np.zeros(1, np.int64)
+    hashes, first, done = [], np.zeros(len(edges), np.int64), 0
+    for piece in _pieces(column, inside_word, max_bytes):
+        found = words(piece, lower, inside_word=inside_word)
+        at = _edges(piece) if len(piece) else np.zeros(1, np.int64)
+        ended = (edges > at[0]) & (edges <= at[-1])
+        first[ended] = done + np.searchsorted(found.starts, edges[ended] - at[0])
+        hashes.append(found.hashes)
+        done += len(found.hashes)
+    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), first
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within each text, and the number of
     each text's first one. A text with fewer words, but some, has one run: all
