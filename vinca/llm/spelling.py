@@ -16,22 +16,44 @@ from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vinca.llm import words as W
+from vinca.llm.batches import small_batches
 from vinca.session import write_snapshot
 
-LETTERS = r"A-Za-zÀ-ÿ"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-PART_LETTERS = 1_000_000  # of all words that are numbered in one step
+_KINDS = bytes(2 if b == 0xC3 else b < 0x80 and chr(b).isalpha() for b in range(256))
+PART_LETTERS = 250_000  # of all words that are numbered in one step
 EDGE_LETTERS = 24
 
 
+def latin_letters(raw: bytes) -> np.ndarray:
+    """Which bytes belong to A-Z, a-z or U+00C0 to U+00FF. The latter are the
+    characters that begin with the byte C3."""
+    kinds = np.frombuffer(raw.translate(_KINDS), np.uint8)
+    inside = kinds > 0
+    inside[1:] |= kinds[:-1] == 2
+    return inside
+
+
 def count_words(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:
-    """``word`` and ``n`` of every word that is long and frequent enough."""
-    runs = F.split(F.translate("text", UPPER, LOWER), f"[^{LETTERS}]+")
-    return (docs.select(F.explode(runs).alias("word")).filter(F.length("word") >= min_letters)
-            .groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= min_count))
+    """``word`` and ``n`` of every word that is long and frequent enough. Counts
+    are added up in each worker first, by the words' hashes."""
+    def run(batches):
+        for batch in batches:
+            for _, texts in W.runs(batch.column("text"), 4 << 20):
+                w = W.words(texts, lower=True, inside_word=latin_letters)
+                wide = np.concatenate([[0], np.cumsum(w.data == 0xC3)])
+                long = np.flatnonzero(w.stops - w.starts - wide[w.stops] + wide[w.starts] >= min_letters)
+                _, at, n = np.unique(w.hashes[long], return_index=True, return_counts=True)
+                data, at = w.data.tobytes(), long[at]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([data[a:b] for a, b in zip(w.starts[at].tolist(), w.stops[at].tolist())],
+                              pa.binary()).cast(pa.string()), pa.array(n, pa.int64())], names=["word", "n"])
+
+    return (small_batches(docs).select("text").mapInArrow(run, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
 
 
 def _points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,73 +90,112 @@ def _walk(texts: list[str], keys: np.ndarray, base: int) -> tuple[np.ndarray, np
     return out, first, np.concatenate(steps)
 
 
-def number_nodes(words: DataFrame, column: str, name: str) -> DataFrame:
-    """Add ``name``: the trie node of every beginning of ``column``, the empty one
-    first.
+def _parts(words: DataFrame, column: str) -> tuple[DataFrame, np.ndarray]:
+    """``words`` dealt into ranges of ``column``'s order, as ``part``, and the trie
+    steps that ranges share.
 
-    Words are dealt into ranges of their order, and each range numbers its own
-    nodes. A beginning that two ranges share is also a beginning of the edge
-    between them, so the nodes of all edges are numbered beforehand.
+    Each range numbers its own nodes. A beginning that two ranges share is also a
+    beginning of the edge between them, so the nodes of all edges are numbered
+    beforehand.
     """
     chosen = words.filter(F.pmod(F.xxhash64(column), F.lit(PART_LETTERS)) < F.length(column))
     edges = sorted({r[0] for r in chosen.select(F.substring(column, 1, EDGE_LETTERS)).collect()})
-    keys = _walk(edges, np.zeros(0, np.int64), 0)[2]
-    kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in words.schema)
 
     def dealt(batches):
         for batch in batches:
             parts = [bisect_right(edges, word) for word in batch.column(column).to_pylist()]
             yield batch.append_column("part", pa.array(parts, pa.int64()))
 
-    def numbered(part: pa.Table) -> pa.Table:
-        base = (part.column("part")[0].as_py() + 1) << 32
-        nodes, first, _ = _walk(part.column(column).to_pylist(), keys, base)
-        return part.drop_columns("part").append_column(
-            name, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(nodes)))
-
-    return (words.mapInArrow(dealt, f"{kind}, part long").groupBy("part")
-            .applyInArrow(numbered, f"{kind}, {name} array<long>"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in words.schema)
+    return words.mapInArrow(dealt, f"{kinds}, part long"), _walk(edges, np.zeros(0, np.int64), 0)[2]
 
 
-def _splits(word: Column, before: Column, behind: Column) -> Column:
-    """A word's pairs of nodes: with each letter skipped (``gap``), and undivided
-    at each place. Of a run of equal letters only the last skip stands for a
-    missing letter (``once``), so that no two words meet twice."""
-    size = F.length(word)
+def number_words(words: DataFrame) -> DataFrame:
+    """``word``, ``n``, ``id`` (a number in the order of code points) and
+    ``beginnings``, the trie node of every beginning, the empty one first."""
+    rows, keys = _parts(words, "word")
 
-    def skip(at: Column) -> Column:
-        last = F.substr(word, at + 1, F.lit(1)) != F.substr(word, at + 2, F.lit(1))
-        return F.struct(before[at].alias("before"), behind[size - 1 - at].alias("behind"),
-                        F.lit(True).alias("gap"), last.alias("once"))
-
-    def whole(at: Column) -> Column:
-        return F.struct(before[at].alias("before"), behind[size - at].alias("behind"),
-                        F.lit(False).alias("gap"), F.lit(True).alias("once"))
-
-    return F.concat(F.transform(F.sequence(F.lit(0), size - 1), skip), F.transform(F.sequence(F.lit(0), size), whole))
+    def numbered(part: pa.Table) -> pa.Table:
+        base = (part.column("part")[0].as_py() + 1) << 32
+        texts = part.column("word").to_pylist()
+        nodes, first, _ = _walk(texts, keys, base)
+        ids = np.empty(len(texts), np.int64)
+        ids[sorted(range(len(texts)), key=texts.__getitem__)] = base + np.arange(len(texts))
+        return part.select(["word", "n"]).append_column("id", pa.array(ids)).append_column(
+            "beginnings", pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(nodes)))
+
+    return rows.groupBy("part").applyInArrow(numbered, "word string, n long, id long, beginnings array<long>")
+
+
+def node_pairs(words: DataFrame) -> DataFrame:
+    """All pairs of nodes of the words of ``number_words``: with each letter
+    skipped (``gap``), and undivided at each place. Of a run of equal letters only
+    the last skip stands for a missing letter (``once``), so that no two words meet
+    twice."""
+    rows, keys = _parts(words.select("id", "n", "beginnings", F.reverse("word").alias("reversed")), "reversed")
+
+    def paired(part: pa.Table) -> pa.Table:
+        texts = part.column("reversed").to_pylist()
+        endings, first, _ = _walk(texts, keys, (part.column("part")[0].as_py() + 1) << 32)
+        beginnings = part.column("beginnings").combine_chunks().flatten().to_numpy()
+        points, sizes = _points(texts)
+        word = np.repeat(np.arange(len(texts)), sizes + 1)
+        at = np.arange(len(word)) - first[word]
+        left = sizes[word] - at
+        skips = np.flatnonzero(left > 0)
+        letter = (np.cumsum(sizes) - sizes)[word[skips]] + left[skips] - 1  # the text is reversed
+        last = (left[skips] == 1) | (points[letter] != points[letter - 1])
+        owner = np.concatenate([word[skips], word])
+        return pa.table({
+            "before": np.concatenate([beginnings[skips], beginnings]),
+            "behind": np.concatenate([endings[first[word[skips]] + left[skips] - 1], endings[first[word] + left]]),
+            "id": part.column("id").to_numpy()[owner], "n": part.column("n").to_numpy()[owner],
+            "gap": np.arange(len(owner)) < len(skips), "once": np.concatenate([last, np.ones(len(word), bool)])})
+
+    return rows.groupBy("part").applyInArrow(
+        paired, "before long, behind long, id long, n long, gap boolean, once boolean")
+
+
+def _met(pairs: pa.Table) -> pa.Table:
+    """For every word and pair of nodes: how many near words it meets there, and
+    the most frequent of them. Words that skip a letter are all near each other;
+    the undivided word, of which there is one at most, is near those whose skip
+    stands for a missing letter."""
+    before, behind, ids, n, gap, once = (pairs.column(c).to_numpy() for c in (
+        "before", "behind", "id", "n", "gap", "once"))
+    order = np.lexsort((ids, -n, behind, before))
+    before, behind, ids, n, gap, once = (c[order] for c in (before, behind, ids, n, gap, once))
+    starts = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (behind[1:] != behind[:-1])))
+    group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(ids)))
+    place, none = np.arange(len(ids)), len(ids)
+
+    def first(chosen: np.ndarray) -> np.ndarray:
+        return np.minimum.reduceat(np.where(chosen, place, none), starts)[group]
+
+    skipping = np.add.reduceat(gap.astype(np.int64), starts)[group]
+    missing = np.add.reduceat((gap & once).astype(np.int64), starts)[group]
+    top, whole = first(gap), first(~gap)
+    second = first(gap & (place != top))
+    beside = gap & once & (whole < none)
+    near = np.where(gap, skipping - 1 + beside, missing)
+    best = np.where(gap, np.where(place == top, second, top), first(gap & once))
+    best = np.where(beside, np.minimum(best, whole), best)
+    found = near > 0
+    best = best[found]
+    return pa.table({"id": ids[found], "n_near": near[found], "form_id": ids[best], "form_n": n[best]})
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``word``, ``n_near`` (how many words differ from it by exactly one letter put
-    in, taken out or replaced) and the most frequent of them, ``form`` and
+    """``id``, ``n_near`` (how many words differ from it by exactly one letter put
+    in, taken out or replaced) and the most frequent of them, ``form_id`` and
     ``form_n``, ties by code points. Words without near ones are left out."""
-    numbered = number_nodes(words.withColumn("reversed", F.reverse("word")), "word", "before")
-    numbered = number_nodes(numbered, "reversed", "behind")
-    pairs = numbered.select("word", (-F.col("n")).alias("less"), F.explode(
-        _splits(F.col("word"), F.col("before"), F.col("behind"))).alias("at"))
-    # Most frequent first.
-    members = F.array_sort(F.collect_list(F.struct("less", "word", "at.gap", "at.once")))
-    groups = pairs.groupBy("at.before", "at.behind").agg(members.alias("members")).filter("size(members) > 1")
-
-    def beside(mine: Column) -> Column:
-        near = F.filter("members", lambda other: (other["word"] != mine["word"]) & (
-            (mine["gap"] & other["gap"]) | (mine["once"] & other["once"])))
-        return F.struct(mine["word"].alias("word"), F.size(near).alias("n"), F.get(near, F.lit(0)).alias("best"))
-
-    found = groups.select(F.explode(F.transform("members", beside)).alias("found")).filter("found.n > 0")
-    best = F.min(F.struct("found.best.less", "found.best.word"))
-    return (found.groupBy("found.word").agg(F.sum("found.n").alias("n_near"), best.alias("best"))
-            .select("word", "n_near", F.col("best.word").alias("form"), (-F.col("best.less")).alias("form_n")))
+    total = words.agg(F.sum(2 * F.length("word") + 1)).first()[0] or 0
+    bucket = F.pmod(F.xxhash64("before", "behind"), F.lit(total // PART_LETTERS + 1))
+    met = node_pairs(words).groupBy(bucket.alias("bucket")).applyInArrow(
+        _met, "id long, n_near long, form_id long, form_n long")
+    best = F.min(F.struct((-F.col("form_n")).alias("less"), "form_id"))
+    return (met.groupBy("id").agg(F.sum("n_near").alias("n_near"), best.alias("best"))
+            .select("id", "n_near", "best.form_id", (-F.col("best.less")).alias("form_n")))
 
 
 def variants(docs: DataFrame, min_letters: int = 6, min_count: int = 5, lead: int = 5) -> DataFrame:
@@ -149,20 +210,24 @@ def variants(docs: DataFrame, min_letters: int = 6, min_count: int = 5, lead: in
     words, repeated rows count as often as they stand, and other columns are
     ignored.
     """
-    words = write_snapshot(count_words(docs, min_letters, min_count), "frequent-words")
+    words = write_snapshot(number_words(count_words(docs, min_letters, min_count)), "frequent-words")
     near = write_snapshot(near_words(words), "near-words")
-    leads = F.col("form_n") >= lead * F.col("n")
-    rows = write_snapshot(words.join(near, "word", "left").select(
-        "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
-        F.when(leads, F.col("form")).alias("form"), F.when(leads, F.col("form_n")).alias("form_n")), "word-forms")
+    rows = words.select("id", "word", "n").join(near, "id", "left")
+    forms = write_snapshot(rows.filter(F.col("form_n") >= lead * F.col("n")).select("id", "form_id"), "word-forms")
     # Every round doubles the steps taken. Counts grow with each step by the
     # factor ``lead``, so there are few.
-    roots = write_snapshot(rows.filter("form is not null").select("word", F.col("form").alias("root")), "word-roots")
+    roots = forms.withColumnRenamed("form_id", "root_id")
     while True:
-        further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = roots.join(further, "root", "left")
+        further = roots.select(F.col("id").alias("root_id"), F.col("root_id").alias("next"))
+        moved = roots.join(further, "root_id", "left")
         if moved.filter("next is not null").isEmpty():
             break
-        roots = write_snapshot(moved.select("word", F.coalesce("next", "root").alias("root")), "word-roots")
-    return (rows.join(roots, "word", "left")
-            .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
+        roots = write_snapshot(moved.select("id", F.coalesce("next", "root_id").alias("root_id")), "word-roots")
+    names = words.select("id", "word")
+    led = (forms.join(roots, "id")
+           .join(names.toDF("form_id", "form"), "form_id").join(names.toDF("root_id", "root"), "root_id")
+           .select("id", "form", "root"))
+    return rows.join(led, "id", "left").select(
+        "word", "form", F.coalesce("root", "word").alias("root"), "n",
+        F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
+        F.when(F.col("form").isNotNull(), F.col("form_n")).alias("form_n"))

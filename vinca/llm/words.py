@@ -7,6 +7,7 @@ are the same in every process.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -132,12 +133,14 @@ def _edges(column: pa.Array) -> np.ndarray:
 
 
 def words(column: pa.Array, lower: bool = False, part: bool = False,
-          unless: frozenset[bytes] = frozenset(), inside_word: bytes = _IS_WORD) -> Words:
+          unless: frozenset[bytes] = frozenset(),
+          inside_word: bytes | Callable[[bytes], np.ndarray] = _IS_WORD) -> Words:
     """The words of every text of a ``large_string`` column; null texts have
     none. ``lower`` turns A-Z into a-z first, unless the texts hold one of the
     byte strings in ``unless``. ``part`` also begins a word at
     each punctuation mark ``.,;:!?`` behind a letter A-Z or a-z.
-    ``inside_word`` has a 1 for every byte that words are made of."""
+    ``inside_word`` has a 1 for every byte that words are made of, or tells for
+    all bytes of a text whether they are inside a word."""
     edges = _edges(column) if len(column) else np.zeros(1, np.int64)
     buffer = column.buffers()[2]
     raw = memoryview(buffer)[edges[0]:edges[-1]].tobytes() if buffer else b""
@@ -145,7 +148,7 @@ def words(column: pa.Array, lower: bool = False, part: bool = False,
         raw = raw.translate(_LOWER)
     edges = edges - edges[0]
     data = np.frombuffer(raw, np.uint8)
-    inside = np.frombuffer(raw.translate(inside_word), np.bool_)
+    inside = inside_word(raw) if callable(inside_word) else np.frombuffer(raw.translate(inside_word), np.bool_)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins_text = edges[:-1][edges[:-1] < len(data)]
