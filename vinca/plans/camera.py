@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vinca.operators import camera as cam
+from vinca.operators.cascade import newest_model
 from vinca.sources.tables import read_table
 
 
@@ -37,6 +38,20 @@ def face_smile_labels(spark: SparkSession, tables_dir: str,
     return cam.face_smile_labels(read_table(spark, tables_dir, "frames"), face_factory, smile_factory)
 
 
+def detect_faces_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Face boxes in every frame by the newest trained face model."""
+    face = newest_model(read_table(spark, tables_dir, "cascade_tests"), "face")
+    return cam.detect_faces(read_table(spark, tables_dir, "frames"), face)
+
+
+def detect_smiles_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smile boxes inside the faces found by the newest trained models,
+    relative to the face."""
+    tests = read_table(spark, tables_dir, "cascade_tests")
+    return cam.detect_smiles(read_table(spark, tables_dir, "frames"), newest_model(tests, "face"),
+                             newest_model(tests, "smile"))
+
+
 def label_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored face boxes labelled by their stored smile boxes."""
     return cam.label_faces(read_table(spark, tables_dir, "detections"))

@@ -100,6 +100,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("h", T.IntegerType()),
         T.StructField("confidence", T.DoubleType()),
     ]),
+    "cascade_tests": T.StructType([
+        T.StructField("test_id", T.LongType()),
+        T.StructField("model_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        *[T.StructField(c, T.IntegerType()) for c in (
+            "win_w", "win_h", "stage", "need", "ax", "ay", "aw", "ah", "bx", "by", "bw", "bh")],
+        T.StructField("cut", T.DoubleType()),
+    ]),
 }
 
 
