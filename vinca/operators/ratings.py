@@ -19,6 +19,7 @@ OUT_OF_RANGE = "out_of_range"
 NOT_DIGITS = "not_digits"
 UNKNOWN_USER = "unknown_user"
 UNKNOWN_ITEM = "unknown_item"
+BAD_VALUE = "bad_value"
 TAKEN = "taken"
 DUPLICATE = "duplicate"
 
@@ -189,6 +190,39 @@ def accepted_views(classified: DataFrame) -> DataFrame:
                     F.lit(None).cast("double").alias("value")))
 
 
+def check_interactions(log: DataFrame, accounts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per distinct ``seq`` of the stored log, with a ``status``: the user
+    must have an account, a rating's value must lie between 1 and 5, and the item
+    must be in the catalog. The first rule that a row breaks is named."""
+    users = accounts.select("user_id", F.lit(True).alias("_account")).distinct()
+    items = catalog.select(F.col("url").alias("item_url"), F.lit(True).alias("_item"))
+    status = (F.when(F.col("_account").isNull(), F.lit(UNKNOWN_USER))
+              .when((F.col("interaction_type") == "rating") & ~valid_rating(F.col("value")), F.lit(BAD_VALUE))
+              .when(F.col("_item").isNull(), F.lit(UNKNOWN_ITEM))
+              .otherwise(F.lit(OK)))
+    return (log.dropDuplicates(["seq"]).join(users, "user_id", "left").join(items, "item_url", "left")
+            .select("seq", "ts", "user_id", "item_url", "interaction_type", "value", status.alias("status")))
+
+
+def title_activity(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(url, name, n_views, n_viewers, n_ratings, mean_rating)`` per catalog item.
+
+    Views are counted per title and user first, so a title with a large share of
+    all views is spread over many tasks, and its distinct viewers need no set.
+    """
+    views = log.where((F.col("interaction_type") == "view") & F.col("item_url").isNotNull())
+    per_viewer = (views.select("seq", "item_url", "user_id").dropDuplicates(["seq"])
+                  .groupBy("item_url", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    viewed = per_viewer.groupBy("item_url").agg(F.sum("n").alias("n_views"), F.count("user_id").alias("n_viewers"))
+    rated = current_ratings(log).groupBy("item_url").agg(F.count(F.lit(1)).alias("n_ratings"),
+                                                         F.avg("value").alias("mean_rating"))
+    joined = (catalog.select("url", "name", F.col("url").alias("item_url"))
+              .join(viewed, "item_url", "left").join(rated, "item_url", "left"))
+    none = F.lit(0).cast("long")
+    return joined.select("url", "name", *[F.coalesce(c, none).alias(c) for c in ("n_views", "n_viewers", "n_ratings")],
+                         "mean_rating")
+
+
 def upsert_ratings(logged: DataFrame, incoming_ok: DataFrame) -> DataFrame:
     """Current ratings after applying accepted incoming ratings.
 

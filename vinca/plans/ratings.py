@@ -131,6 +131,21 @@ def register_accounts(spark: SparkSession, tables_dir: str, root: str | None = N
     return decided
 
 
+def check_interaction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored interaction with the first rule it breaks. One write parts the
+    clean log (``status=ok``) from the rejected rows, which lie by status."""
+    checked = rt.check_interactions(read_table(spark, tables_dir, "interaction_log"),
+                                    read_table(spark, tables_dir, "accounts"), _catalog(spark, tables_dir))
+    path = fresh_dir(spark, "checked_interactions")
+    checked.write.partitionBy("status").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select(checked.columns)
+
+
+def title_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, viewers and ratings of every catalog title."""
+    return rt.title_activity(read_table(spark, tables_dir, "interaction_log"), _catalog(spark, tables_dir))
+
+
 def _parse_sql(col: str) -> str:
     """DuckDB expression: the double a typed rating spells (NULL reads as 0),
     NULL when it is not a decimal literal."""
@@ -266,6 +281,27 @@ SELECT seq, username, status,
 FROM s
 """
 
+CHECK_INTERACTION_LOG_SQL = f"""
+WITH cat AS ({CLEANED_CATALOG_SQL})
+SELECT seq, ts, user_id, item_url, interaction_type, value,
+       CASE WHEN user_id IS NULL OR user_id NOT IN (SELECT user_id FROM accounts) THEN 'unknown_user'
+            WHEN interaction_type = 'rating' AND (value IS NULL OR isnan(value) OR value NOT BETWEEN 1 AND 5)
+              THEN 'bad_value'
+            WHEN item_url IS NULL OR item_url NOT IN (SELECT url FROM cat) THEN 'unknown_item' ELSE 'ok' END AS status
+FROM (SELECT DISTINCT * FROM interaction_log)
+"""
+
+TITLE_ACTIVITY_SQL = f"""
+WITH {_CTES}
+SELECT cat.url, cat.name, coalesce(v.n_views, 0) AS n_views, coalesce(v.n_viewers, 0) AS n_viewers,
+       coalesce(r.n_ratings, 0) AS n_ratings, r.mean_rating
+FROM cat
+LEFT JOIN (SELECT item_url, count(DISTINCT seq) AS n_views, count(DISTINCT user_id) AS n_viewers
+           FROM interaction_log WHERE interaction_type = 'view' GROUP BY item_url) v ON v.item_url = cat.url
+LEFT JOIN (SELECT item_url, count(*) AS n_ratings, avg(value) AS mean_rating FROM cur GROUP BY item_url) r
+  ON r.item_url = cat.url
+"""
+
 INGEST_INTERACTIONS_STREAM_SQL = f"""
 WITH {_CTES}, {_CLASSIFIED_CTE}
 SELECT seq, ts, status, CASE WHEN status = 'ok' THEN uid END AS user_id,
@@ -293,3 +329,12 @@ cur AS (
 REFRESH_RECOMMENDATIONS_STREAM_SQL = recommend_sql(
     LIVE_FEATURES_SQL, 2000, current_cte=_RECORDED_CTE,
     users="SELECT DISTINCT uid AS user_id FROM classified WHERE status = 'ok' AND interaction_type = 'rating'")
+
+_GROWN_ACCOUNTS_CTE = f"""
+decided AS ({REGISTER_ACCOUNTS_SQL}),
+grown AS (SELECT user_id, username FROM accounts
+          UNION ALL SELECT user_id, username FROM decided WHERE status = 'ok')"""
+
+RUN_STORE_DAY_SQL = recommend_sql(
+    LIVE_FEATURES_SQL, 2000, users="SELECT user_id FROM grown",
+    current_cte=f"{_GROWN_ACCOUNTS_CTE}, {_RECORDED_CTE.replace('accounts a ON', 'grown a ON')}")
