@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -64,6 +65,17 @@ def test_token_counts(awkward):
         assert tuple(r)[1:] == (len(text.encode()), n, n > 512)
 
 
+def test_letters_that_python_does_not_know():
+    """Both libraries know more letters and numbers than Python does."""
+    texts = [f"a{chr(c)}'s {chr(c)}1" for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"
+             and pretokens.character_classes()[c] != pretokens.OTHER]
+    assert len(texts) > 4000
+    own, counted = library(), Tokenizer.from_file(COUNTED)
+    assert [i.tolist() for i in byte_bpe.load_ranks(RANKS).encode(texts)] == [own.encode_ordinary(t) for t in texts]
+    assert token_counts.load_transducer(COUNTED).count(texts) == [
+        len(e.ids) for e in counted.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_sequence_files(repeated, tmp_path):
     own = Tokenizer.from_file(WORDED)
     index = token_files.write_sequences(repeated, WORDED, str(tmp_path / "ids"), length=64)

@@ -11,11 +11,11 @@ state. All steps are numpy operations over whole batches of documents.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 
 from vinca.llm.words import runs
 
@@ -44,10 +44,6 @@ _OPENS = {LETTER: IN_LETTERS, NUMBER: IN_NUMBERS, OTHER: IN_OTHER, SPACE_RUN: IN
           LAST_SPACE: AFTER_SPACE, LAST_WHITE: CLOSED, CONTRACT_1: NEED_1, CONTRACT_2: NEED_2,
           END: CLOSED}
 
-# Code points with the Unicode property White_Space.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-               0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-
 BLOCK = 64
 
 
@@ -95,12 +91,17 @@ def _look_up(table: bytes, index: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _classes() -> np.ndarray:
-    """LETTER, NUMBER, OTHER or SPACE_RUN of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER)
-                         for c in range(0x110000)), np.uint8, 0x110000)
-    table[list(WHITE_SPACE)] = SPACE_RUN
+def character_classes() -> np.ndarray:
+    """LETTER, NUMBER, OTHER or SPACE_RUN of every code point, as the tokenizer
+    library's own regex engine sees it: Python knows another Unicode version.
+    The library drops what its pattern does not match and, with a vocabulary of
+    single bytes, gives back the bytes of the rest."""
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    table = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE_RUN, r"\s+")):
+        matched = tiktoken.Encoding(pattern, pat_str=pattern, special_tokens={},
+                                    mergeable_ranks={bytes([b]): b for b in range(256)}).encode_ordinary(text)
+        table[np.frombuffer(bytes(matched).decode().encode("utf-32-le"), np.uint32)] = kind
     return table
 
 
@@ -133,7 +134,7 @@ def cut(texts: list[str]) -> list[list[str]]:
     joined = "\n".join(texts) + "\n"
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
-    symbols = _classes()[points]
+    symbols = character_classes()[points]
     white = symbols == SPACE_RUN
     white[ends] = True
     last = white.copy()

@@ -28,9 +28,9 @@ def tokenizer_file(name: str) -> str:
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's raked weight, probability and draw."""
+    """Each document's raked weight and how often it is drawn."""
     return mixing.mix(_documents(spark, tables_dir)).select("doc.doc_id", *mixing.MARGINS, "n_tokens",
-                                                            "weight", "probability", "sampled")
+                                                            "weight", "expected", "copies", "probability", "sampled")
 
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
