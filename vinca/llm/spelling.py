@@ -210,7 +210,8 @@ def variants(docs: DataFrame, min_letters: int = 6, min_count: int = 5, lead: in
     words, repeated rows count as often as they stand, and other columns are
     ignored.
     """
-    words = write_snapshot(number_words(count_words(docs, min_letters, min_count)), "frequent-words")
+    counted = write_snapshot(count_words(docs, min_letters, min_count), "word-counts")
+    words = write_snapshot(number_words(counted), "frequent-words")
     near = write_snapshot(near_words(words), "near-words")
     rows = words.select("id", "word", "n").join(near, "id", "left")
     forms = write_snapshot(rows.filter(F.col("form_n") >= lead * F.col("n")).select("id", "form_id"), "word-forms")
