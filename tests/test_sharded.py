@@ -26,6 +26,12 @@ def test_top_n_sharded(spark, tables_dir, duck, model_and_shards):
     assert_same_rows(lists, recommender.TOP_N_PER_USER_SQL, duck)
 
 
+def test_held_out_ranks_sharded(spark, tables_dir, duck, model_and_shards):
+    model, shards = model_and_shards
+    current = rt.current_ratings(read_table(spark, tables_dir, "interaction_log"))
+    assert_same_rows(rec.held_out_ranks(current, model, shards), recommender.EVALUATE_RECOMMENDATIONS_SQL, duck)
+
+
 def test_scores_sharded(spark, tables_dir, duck, model_and_shards):
     model, shards = model_and_shards
     current = rt.current_ratings(read_table(spark, tables_dir, "interaction_log"))

@@ -9,6 +9,7 @@ from vinca.sources.tables import SCHEMAS
 
 CASES = [(store_day.run_store_day, ratings.RUN_STORE_DAY_SQL),
          (recommender.recommend_for_users, recommender.RECOMMEND_FOR_USERS_SQL),
+         (recommender.evaluate_recommendations, recommender.EVALUATE_RECOMMENDATIONS_SQL),
          (ratings.check_interaction_log, ratings.CHECK_INTERACTION_LOG_SQL),
          (ratings.title_activity, ratings.TITLE_ACTIVITY_SQL)]
 

@@ -10,8 +10,8 @@ weights. A block of rows is scored with one matrix product::
     S = P W_shard^T          (rows x shard items, zeros included)
 
 keeping only what the job needs (all positive scores, or the top N per row).
-Per-shard top-N lists are merged by one more ranking per row, which is exact:
-the top N of a union is the top N of the per-shard top Ns. Spark partitions
+Each task merges its rows' lists from all shards, which is exact: the top N of a
+union is the top N of the per-shard top Ns. Spark partitions
 the rows; numpy does the arithmetic inside each task; nothing the size of
 rows x items is ever written. Catalogs of every size take this one path.
 """
@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinca.functions.ranking import global_position
@@ -230,30 +230,34 @@ def top_n_blocked(users: DataFrame, shards: ItemShards, top_n: int,
     """``(user_id, rank, url, score, row_pos)`` from ``user_vectors`` rows: each
     user's first ``top_n`` unrated items, zero scores included.
 
-    ``rated`` is ``rated_in_shard``'s table. The per-shard lists are ranked once
-    more per user.
+    ``rated`` is ``rated_in_shard``'s table. One stage goes over all shards: a batch
+    of users meets them one after the other and keeps the best items of each, so
+    users are read once, however large the catalog is.
     """
-    parts = []
-    for s_id, shard in enumerate(shards.shards):
-        def run(batches, shard=shard):
-            for block, scores, m in _scored_blocks(batches, shard):
-                excluded = [shard_columns(r, m) for r in block["rated_pos"]]
-                uids = block["user_id"].to_numpy()
-                rows = [(int(uids[u]), rank, int(m.pos[j]), float(scores[u, j]), int(m.row_pos[j]))
-                        for u, order in enumerate(top_positions(scores, m.row_pos, top_n, excluded))
-                        for rank, j in enumerate(order, start=1)]
-                yield pd.DataFrame(rows, columns=["user_id", "rank", "idx", "score", "row_pos"])
-
-        parts.append(_pass_rows(users, rated, s_id).mapInPandas(
-            run, "user_id long, rank int, idx long, score double, row_pos long"))
-    ranked = parts[0]
-    if len(parts) > 1:
-        for p in parts[1:]:
-            ranked = ranked.unionByName(p)
-        order = [F.round("score", SCORE_DECIMALS).desc(), F.col("row_pos").desc()]
-        ranked = (ranked.withColumn("rank", F.row_number().over(
-                      Window.partitionBy("user_id").orderBy(*order)).cast("int"))
-                  .where(F.col("rank") <= top_n))
+    files = shards.shards
+
+    def run(batches):
+        for pdf in batches:
+            found = [[] for _ in range(len(pdf))]
+            for shard in files:
+                w, m = dense_shard(shard)
+                for at in range(0, len(pdf), ROWS_PER_BLOCK):
+                    block = pdf.iloc[at:at + ROWS_PER_BLOCK]
+                    scores = row_vectors(block, w.shape[1]) @ w.T
+                    excluded = [shard_columns(r, m) for r in block["rated_pos"]]
+                    for u, order in enumerate(top_positions(scores, m.row_pos, top_n, excluded)):
+                        found[at + u].append((scores[u, order], m.row_pos[order], m.pos[order]))
+            rows = []
+            for user, parts in zip(pdf["user_id"], found):
+                score, row_pos, idx = map(np.concatenate, zip(*parts))
+                order = np.lexsort((-row_pos, -np.round(score, SCORE_DECIMALS)))[:top_n]
+                rows += [(int(user), rank, int(idx[j]), float(score[j]), int(row_pos[j]))
+                         for rank, j in enumerate(order, start=1)]
+            yield pd.DataFrame(rows, columns=["user_id", "rank", "idx", "score", "row_pos"])
+
+    everywhere = rated.groupBy("user_id").agg(F.flatten(F.collect_list("rated_pos")).alias("rated_pos"))
+    ranked = users.join(everywhere, "user_id", "left").mapInPandas(
+        run, "user_id long, rank int, idx long, score double, row_pos long")
     urls = shards.index.select("idx", "url")
     return ranked.join(urls, "idx").select("user_id", "rank", "url", "score", "row_pos")
 
@@ -280,6 +284,37 @@ def scores_blocked(users: DataFrame, shards: ItemShards, exclude_rated: bool,
     return merged.join(shards.index.drop("shard"), "idx").select("user_id", "url", "row_pos", "score")
 
 
+def held_out_places(users: DataFrame, shards: ItemShards) -> DataFrame:
+    """``(user_id, ahead)``: how many candidates stand before each user's held-out
+    item in the order of lists.
+
+    ``users`` has the profile as ``t`` and ``v``, the held-out item's own vector as
+    ``held_t`` and ``held_v``, its ``held_row_pos``, and ``left_out``, the catalog
+    positions of the items that are no candidates and of the held-out item itself.
+    Scores are counted, never sorted or stored, and one stage goes over all shards.
+    """
+    files = shards.shards
+
+    def run(batches):
+        for pdf in batches:
+            ahead = np.zeros(len(pdf), np.int64)
+            for shard in files:
+                w, m = dense_shard(shard)
+                for at in range(0, len(pdf), ROWS_PER_BLOCK):
+                    block = pdf.iloc[at:at + ROWS_PER_BLOCK]
+                    profiles = row_vectors(block, w.shape[1])
+                    held = row_vectors(block[["held_t", "held_v"]].set_axis(["t", "v"], axis=1), w.shape[1])
+                    own = np.round((profiles * held).sum(axis=1), SCORE_DECIMALS)[:, None]
+                    scores = np.round(profiles @ w.T, SCORE_DECIMALS)
+                    before = (scores > own) | ((scores == own) & (m.row_pos > block["held_row_pos"].to_numpy()[:, None]))
+                    for u, positions in enumerate(block["left_out"]):
+                        before[u, shard_columns(positions, m)] = False
+                    ahead[at:at + len(block)] += before.sum(axis=1)
+            yield pd.DataFrame({"user_id": pdf["user_id"], "ahead": ahead})
+
+    return users.mapInPandas(run, "user_id long, ahead long")
+
+
 def item_rows(weights: DataFrame, vocabulary: DataFrame, shards: "ItemShards") -> DataFrame:
     """``(url, t, v, idx)``: each item's weight vector and catalog position;
     items without terms score nothing and are left out."""
