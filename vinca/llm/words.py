@@ -189,21 +189,28 @@ def _pieces(column: pa.Array, inside_word: bytes, max_bytes: int):
         at = stop
 
 
-def word_hashes(column: pa.Array, lower: bool = False, inside_word: bytes = _IS_WORD,
-                max_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of every text, and for each text the number of its
-    first word (one more at the end). Works through long texts in pieces, so
-    that beside the hashes only what one piece needs is held."""
+def word_values(column: pa.Array, values: Callable[[Words], np.ndarray], lower: bool = False,
+                inside_word: bytes = _IS_WORD, max_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """``values`` of the words of every text (one for each word, along the last
+    axis), and for each text the number of its first word (one more at the
+    end). Works through long texts in pieces, so that beside the values only
+    what one piece needs is held."""
     edges = _edges(column) if len(column) else np.zeros(1, np.int64)
-    hashes, first, done = [], np.zeros(len(edges), np.int64), 0
+    parts, first, done = [], np.zeros(len(edges), np.int64), 0
     for piece in _pieces(column, inside_word, max_bytes):
         found = words(piece, lower, inside_word=inside_word)
         at = _edges(piece) if len(piece) else np.zeros(1, np.int64)
         ended = (edges > at[0]) & (edges <= at[-1])
         first[ended] = done + np.searchsorted(found.starts, edges[ended] - at[0])
-        hashes.append(found.hashes)
+        parts.append(values(found))
         done += len(found.hashes)
-    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), first
+    return np.concatenate(parts, axis=-1) if parts else np.zeros(0, np.uint64), first
+
+
+def word_hashes(column: pa.Array, lower: bool = False, inside_word: bytes = _IS_WORD,
+                max_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """``word_values`` with the words' hashes."""
+    return word_values(column, lambda found: found.hashes, lower, inside_word, max_bytes)
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
