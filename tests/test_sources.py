@@ -2,6 +2,7 @@
 
 import csv
 import os
+import random
 import tempfile
 
 import pytest
@@ -47,6 +48,29 @@ def test_csv_round_trip(spark):
     assert rows[3]["url"] == "u1"
 
 
+@pytest.mark.parametrize("part_bytes", ["1g", "700b", "64b"])
+def test_one_file_read_by_many_tasks(spark, part_bytes):
+    """Made-up rows full of quotes and line breaks come out the same, wherever
+    the file is cut."""
+    rng = random.Random(4)
+    pieces = ['"', '""', "\n", "\n\n", "\r\n", ",", "word", "é", " "]
+    rows = [[f"u{i}", *("x" + "".join(rng.choices(pieces, k=rng.randrange(12))) + "x" for _ in HEADERS[1:])]
+            for i in range(120)]
+    path = write_csv(tempfile.mkdtemp(prefix="vinca-csv-"), HEADERS, rows)
+    settings = {"spark.sql.files.maxPartitionBytes": part_bytes, "spark.sql.files.openCostInBytes": part_bytes}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert (spark.read.text(path).rdd.getNumPartitions() > 8) == (part_bytes != "1g")
+        found = catalog_csv.read_catalog_csv(spark, path).orderBy("row_pos").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [[r["url"], r["name"], r["description"], r["Extra"]] for r in found] == \
+        [[r[0], r[1], r[5], r[9]] for r in rows]
+
+
 def test_missing_header_fails_before_reading(spark):
     folder = tempfile.mkdtemp(prefix="vinca-csv-")
     headers = [h for h in HEADERS if h not in ("Developer", "Genres")]

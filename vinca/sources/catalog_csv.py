@@ -8,7 +8,7 @@ order; the numbering is written with the table, so it is computed once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,23 +79,54 @@ def _typed(c: Column, kind: str) -> Column:
                       F.when(whole, number.cast("long")))
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, record, text)``: the records of all CSV files at ``path``, numbered
+    from 0 (the header) in each file, however many tasks share one file.
+
+    A line break belongs to a field if an odd number of quotes stands before it.
+    Every task counts the quotes of its own part of a file. Sums over the parts
+    before it, one row each, then tell whether a part begins inside a field and
+    which record that is. Quotes must be paired, as RFC 4180 has it.
+    """
+    value = F.col("value")
+    part, earlier = ["file", "part"], Window.partitionBy("file").orderBy("part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(part).orderBy("line")
+    lines = (spark.read.text(path, lineSep="\n")
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+                     F.monotonically_increasing_id().alias("line"), "value",
+                     (F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))).alias("quotes"))
+             .withColumn("odd", (F.sum("quotes").over(in_order) - F.col("quotes")) % 2))
+    parts = (lines.groupBy(part).agg((F.sum("quotes") % 2).alias("flips"), F.count_if(F.col("odd") == 0).alias("even"),
+                                     F.count_if(F.col("odd") == 1).alias("uneven"))
+             .withColumn("inside", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2)
+             .withColumn("begun", F.when(F.col("inside") == 0, F.col("even")).otherwise(F.col("uneven")))
+             .select(*part, "inside", F.coalesce(F.sum("begun").over(earlier), F.lit(0)).alias("before")))
+    begins = (F.col("odd") == F.col("inside")).cast("long")
+    ordered = F.array_sort(F.collect_list(F.struct("part", "line", "value")))
+    return (lines.join(parts, part)
+            .withColumn("record", F.col("before") + F.sum(begins).over(in_order) - 1)
+            .groupBy("file", "record")
+            .agg(F.array_join(F.transform(ordered, lambda x: x["value"]), "\n").alias("text"))
+            .withColumn("text", F.regexp_replace("text", r"\r\z", "")))
+
+
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalog rows of the CSV at ``path``, typed and numbered from 0 in
-    file order (``row_pos``). Raises ``MissingColumnsError`` first if a
-    required header is absent."""
+    file order (``row_pos``); a large file is read by many tasks. Raises
+    ``MissingColumnsError`` first if a required header is absent."""
     headers = csv_headers(spark, path)
     missing = missing_columns(headers, REQUIRED_HEADERS)
     if missing:
         raise MissingColumnsError(missing)
     schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
-    raw = (spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-           .withColumn("_file", F.input_file_name())
-           .withColumn("_mono", F.monotonically_increasing_id()))
-    numbered = global_position(raw, [F.col("_file"), F.col("_mono")], "row_pos", start=0)
+    raw = (csv_records(spark, path).filter("record > 0 and text != ''")
+           .select("file", "record", F.from_csv("text", schema.toDDL(), CSV_OPTIONS).alias("fields")))
+    numbered = global_position(raw, [F.col("file"), F.col("record")], "row_pos", start=0)
     cols = [F.col("row_pos")]
     for h in headers:
         name, kind = HEADER_COLUMNS.get(h, (h, "string"))
-        cols.append(_typed(F.col(f"`{h}`"), kind).alias(name))
+        cols.append(_typed(F.col("fields").getField(h), kind).alias(name))
     return numbered.select(*cols)
 
 
