@@ -24,10 +24,12 @@ from pyspark.sql import types as T
 from vinca.llm.batches import small_batches
 from vinca.llm.pretokens import text_runs
 
-DOCS_PER_LANGUAGE = 60
-CHARS_PER_DOC = 500
+CHARS_PER_LANGUAGE = 30_000
+DRAWN_DOCS = 140     # documents of a language that a sample is put together from, on average
 BLOCK = 256
-MAX_LETTERS = 120
+MAX_LETTERS = 120    # with a code of their own
+DIGITS = 16          # codes that spell all other letters
+SPELLED = 5          # digits of a spelled letter
 UNKNOWN = "und"
 PREDICTION = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()),
                            T.StructField("phrase_rate", T.DoubleType())])
@@ -72,14 +74,14 @@ class CrossParser:
             np.add.at(seen, np.frombuffer(text.lower().encode("utf-32-le"), np.uint32), 1)
         letters = [c for c in np.argsort(-seen, kind="stable")[:MAX_LETTERS + 64].tolist()
                    if seen[c] and chr(c).isalpha()][:MAX_LETTERS]
-        # Code 0 is a gap between words, 1 a letter that no sample has.
-        self.codes = np.zeros(0x110000, np.uint8)
-        self.codes[[c for c in range(0x110000) if chr(c).isalpha()]] = 1
-        for i, c in enumerate(letters):
-            for form in {chr(c), chr(c).upper()}:
-                if len(form) == 1:
-                    self.codes[ord(form)] = i + 2
-        self.width = len(letters) + 3  # the last code pads blocks
+        # Code 0 is a gap between words, 1 a letter that is spelled in digits.
+        self.codes, self.lower = np.zeros(0x110000, np.uint8), np.arange(0x110000)
+        alphabet = [c for c in range(0x110000) if chr(c).isalpha()]
+        self.codes[alphabet] = 1
+        self.lower[alphabet] = [ord(form) if len(form := chr(c).lower()) == 1 else c for c in alphabet]
+        self.codes[letters] = np.arange(len(letters)) + 2
+        self.digits = len(letters) + 2
+        self.width = self.digits + DIGITS + 1  # the last code pads blocks
         self.tables = [self._table(self.encode([text])[0].tolist()) for _, text in samples]
 
     def _table(self, codes: list[int]) -> np.ndarray:
@@ -98,14 +100,19 @@ class CrossParser:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Letter codes of all texts with single gaps between words, and the
-        number of codes of each text."""
-        joined = "\n".join(texts) + "\n"
-        codes = self.codes[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
+        number of codes of each text. No two letters are written alike."""
+        letters = self.lower[np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le"), np.uint32)]
+        codes = self.codes[letters]
         ends = np.cumsum([len(t) + 1 for t in texts])
         keep = codes > 0
         keep[1:] |= codes[:-1] > 0
-        kept = np.concatenate([[0], np.cumsum(keep)])
-        return codes[keep], np.diff(kept[np.concatenate([[0], ends])])
+        sizes = np.where(codes == 1, SPELLED, keep)
+        done = np.concatenate([[0], np.cumsum(sizes)])
+        written = np.repeat(codes, sizes)
+        rare = np.flatnonzero(codes == 1)
+        for i in range(SPELLED):
+            written[done[rare] + i] = self.digits + letters[rare] // DIGITS ** i % DIGITS
+        return written, np.diff(done[np.concatenate([[0], ends])])
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases of every text in every language, and the texts' lengths."""
@@ -140,29 +147,32 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
 
 
-def learn(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE,
-          chars_per_doc: int = CHARS_PER_DOC) -> tuple[tuple[str, str], ...]:
+def learn(docs: DataFrame, chars_per_language: int = CHARS_PER_LANGUAGE,
+          drawn: int = DRAWN_DOCS) -> tuple[tuple[str, str], ...]:
     """A sample of labelled text per language, for ``identify``.
 
-    The sample is bounded by both parameters: the documents of a language that
-    come first by a hash of their id, and the first ``chars_per_doc``
-    characters of each. Rows without a text or a language are passed over.
+    A sample has whole texts of up to ``chars_per_language`` characters together;
+    only the one that reaches this bound is cut. They come from about ``drawn``
+    documents of the language, chosen by a hash of id and text, so rows without
+    an id and repeated ids are drawn like all others, and equal rows count once.
+    Texts of over a tenth of the bound come last. Rows without a text or a
+    language are passed over.
     """
     rows = docs.filter("text is not null and lang is not null").filter(~held_out()) \
-        .select("lang", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).alias("rank"), "text")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+        .select("lang", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)).alias("rank"), "text")
+    sizes = {r["lang"]: max(r["n"], 1) for r in
+             rows.groupBy("lang").agg(F.approx_count_distinct("rank").alias("n")).collect()}
     if not sizes:
         return ()
     chosen = F.lit(False)
     for lang, n in sizes.items():
-        share = min(1.0, (2 * docs_per_language + 20) / n)
-        chosen |= (F.col("lang") == lang) & (F.col("rank") < int(share * (1 << 40)))
-    samples: dict[str, list] = {}
-    for r in rows.filter(chosen).select("lang", "rank", F.substring("text", 1, chars_per_doc).alias("text")) \
-            .collect():
-        samples.setdefault(r["lang"], []).append((r["rank"], r["text"]))
-    return tuple((lang, "\n".join(t for _, t in sorted(samples[lang])[:docs_per_language]))
-                 for lang in sorted(samples))
+        chosen |= (F.col("lang") == lang) & (F.col("rank") < int(min(1.0, drawn / n) * (1 << 40)))
+    texts: dict[str, list] = {lang: [] for lang in sizes}
+    for r in (rows.filter(chosen).withColumn("text", F.substring("text", 1, chars_per_language))
+              .dropDuplicates(["lang", "rank"]).collect()):
+        texts[r["lang"]].append((len(r["text"]) * 10 > chars_per_language, r["rank"], r["text"]))
+    return tuple((lang, "\n".join(text for *_, text in sorted(texts[lang]))[:chars_per_language])
+                 for lang in sorted(texts) if texts[lang])
 
 
 def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
