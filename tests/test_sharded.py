@@ -67,3 +67,22 @@ def test_shard_counts_and_limits(spark, model_and_shards):
     assert sorted(p for s in many.shards for p in s.load().pos) == list(range(model.n_items))
     empty = model.catalog.where("false")
     assert blocked.item_shards(empty, model.vocabulary, model.weights) is None
+
+
+def after_scoring(frame) -> str:
+    """The steps of the plan that follow the scoring of blocks."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("MapIn")[0]
+
+
+@pytest.mark.parametrize("exclude", [True, False])
+def test_scores_are_not_shuffled(spark, tables_dir, model_and_shards, exclude):
+    model, shards = model_and_shards
+    current = rt.current_ratings(read_table(spark, tables_dir, "interaction_log"))
+    steps = after_scoring(rec.all_scores(current, model, exclude, shards))
+    assert "Exchange" not in steps and "Join" not in steps
+
+
+def test_pairs_are_not_shuffled(model_and_shards):
+    model, shards = model_and_shards
+    steps = after_scoring(sim.pairs_blocked(model.weights, model.vocabulary, shards))
+    assert "Exchange" not in steps and "Join" not in steps
