@@ -86,3 +86,12 @@ def test_pairs_are_not_shuffled(model_and_shards):
     model, shards = model_and_shards
     steps = after_scoring(sim.pairs_blocked(model.weights, model.vocabulary, shards))
     assert "Exchange" not in steps and "Join" not in steps
+
+
+def test_lists_are_scored_in_every_task(spark, tables_dir, model_and_shards):
+    """Vectors are small, but scoring them is the work: it must not end up in one task."""
+    model, shards = model_and_shards
+    current = rt.current_ratings(read_table(spark, tables_dir, "interaction_log"))
+    lists = rec.scored_lists(current, model, 10, matrix=shards)
+    below = lists._jdf.queryExecution().executedPlan().toString().split("MapIn")[1]
+    assert "REPARTITION_BY_NUM" in below
