@@ -257,6 +257,18 @@ def test_topics_are_learned_from_the_words(spark):
     assert found.select("topic").distinct().count() > 1
 
 
+def test_every_text_counts_for_the_topics(spark):
+    """A made-up subject in one of a hundred texts changes the learned weights by its
+    exact share, however many texts there are."""
+    docs = spark.range(6000).selectExpr(
+        "if(id % 100 = 0, concat('harbour ', id), concat('bread ', id)) text", "'en' lang")
+    place = int(words.word_hashes(pa.array(["harbour"], pa.large_string()))[0][0] % np.uint64(mixing.FEATURES))
+    others = docs.filter("text not like 'harbour%'").select("text").toPandas()["text"].str[6:].tolist()
+    hashes = words.word_hashes(pa.array(others, pa.large_string()))[0] % np.uint64(mixing.FEATURES)
+    having = 60 + int((hashes == place).sum())
+    assert np.isclose(mixing.learn_topics(docs, topics=2).weights[place], np.log(6001 / (1 + having)) + 0.1)
+
+
 def test_mixing_keeps_every_row_and_column(repeated):
     rows = mixing.mix(repeated)
     assert rows.count() == repeated.count()

@@ -7,7 +7,7 @@ the cell's weight asks for: less than once in cells that are too large, more tha
 once in those that are too small, up to ``MAX_COPIES`` times. So the sample has the
 wanted shares as long as the documents for them exist.
 
-Topics are learned from the texts (``learn_topics``), unless the caller has a
+Topics are learned from all texts (``learn_topics``), unless the caller has a
 column for them.
 """
 
@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 
 from vinca.llm import words as W
 from vinca.llm.batches import small_batches
+from vinca.session import write_snapshot
 
 MAX_CELLS = 200_000
 MAX_COPIES = 4     # of one document that are expected at most
 TOPICS = 8
-TOPIC_DOCS = 2000  # distinct documents that topics are learned from
 FEATURES = 1024    # places that words are counted in
+BLOCK = 256        # texts whose counts are held at once
+DIMENSIONS = 64    # of the space that texts are grouped in
 MARGINS = ("source", "lang", "topic")
 
 
@@ -49,46 +51,67 @@ def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _directions(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted counts of length one, projected at random onto ``DIMENSIONS`` axes, which
+    nearly keeps the distances between texts."""
     rows = np.log1p(counts) * weights
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    axes = np.random.default_rng(11).choice([-1.0, 1.0], (FEATURES, DIMENSIONS)) / DIMENSIONS ** 0.5
+    return (rows @ axes) / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def learn_topics(docs: DataFrame, topics: int = TOPICS, sample_docs: int = TOPIC_DOCS) -> Topics:
-    """Group a sample of documents by the words that set them apart from others in
-    their language.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Some rows at a time with their texts' word counts."""
+    for batch in batches:
+        for at, texts in W.runs(batch.column("text")):
+            for start in range(0, len(texts), BLOCK):
+                some = texts.slice(start, BLOCK)
+                yield batch.slice(at + start, len(some)), _word_counts(some)[1]
 
-    The sample is the ``sample_docs`` distinct texts that come first by a hash; only
-    their word counts reach the driver. Groups are found by moving centres to the
-    mean of their nearest documents, from a fixed start.
+
+def word_weights(docs: DataFrame) -> np.ndarray | None:
+    """Weights of the ``FEATURES`` places: the fewer texts have words there, the more.
+    None if there are no texts. Tasks add up their own texts first."""
+    def run(batches):
+        having = np.zeros(FEATURES + 1, np.int64)
+        for some, counts in _blocks(batches):
+            having += np.append((counts > 0).sum(axis=0), len(some))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(having))), pa.array(having)], names=["at", "n"])
+
+    rows = docs.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
+    *having, n = [r["n"] for r in rows.orderBy("at").collect()] or [0]
+    return np.log((1 + n) / (1 + np.array(having))) + 0.1 if n else None
+
+
+def learn_topics(docs: DataFrame, topics: int = TOPICS) -> Topics:
+    """Group all documents by the words that set them apart from others in their
+    language.
+
+    Every text becomes a direction of ``DIMENSIONS`` numbers, less the mean of its
+    language, and k-means finds the groups. Only sums and centres reach the driver.
     """
-    rows = docs.filter("text is not null").select("text", F.col("lang").cast("string").alias("lang"),
-                                                  F.xxhash64("text").alias("place"))
-    last = rows.select("place").distinct().orderBy("place").limit(sample_docs).agg(F.max("place")).first()[0]
+    # Imported here, so that tasks, which import this module, do without it.
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    docs = small_batches(docs.filter("text is not null"))
+    weights = word_weights(docs)
+    if weights is None:
+        return Topics(np.ones(FEATURES), np.zeros((1, DIMENSIONS)), {})
 
     def run(batches):
-        for batch in batches:
-            for at, texts in W.runs(batch.column("text")):
-                counts = _word_counts(texts)[1].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("place").slice(at, len(texts)), batch.column("lang").slice(at, len(texts)),
-                     pa.array([row.tobytes() for row in counts], pa.binary())], names=["place", "lang", "counts"])
-
-    chosen = rows.filter(F.lit(False) if last is None else F.col("place") <= last)
-    sample = (small_batches(chosen).mapInArrow(run, "place long, lang string, counts binary")
-              .groupBy("place").agg(F.min("lang").alias("lang"), F.min("counts").alias("counts"))
-              .orderBy("place").collect())
-    if not sample:
-        return Topics(np.ones(FEATURES), np.zeros((1, FEATURES)), {})
-    counts = np.stack([np.frombuffer(r["counts"], np.int32) for r in sample])
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
-    rows, names, means = _directions(counts, weights), np.array([str(r["lang"]) for r in sample]), {}
-    for name in set(names.tolist()):
-        means[name] = rows[names == name].mean(axis=0)
-        rows[names == name] -= means[name]
-    centres = rows[np.random.default_rng(11).permutation(len(rows))[:topics]]
-    for _ in range(30):
-        near = (rows @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
-        centres = np.stack([rows[near == i].mean(axis=0) if (near == i).any() else c for i, c in enumerate(centres)])
+        for some, counts in _blocks(batches):
+            rows = pa.array(_directions(counts, weights).ravel())
+            yield pa.RecordBatch.from_arrays(
+                [some["name"], pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * DIMENSIONS, pa.int32()), rows)],
+                names=["name", "direction"])
+
+    named = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("None")).alias("name"))
+    found = write_snapshot(named.mapInArrow(run, "name string, direction array<double>"), "text-directions")
+    own = found.groupBy("name").agg(Summarizer.mean(array_to_vector("direction")).alias("mean"))
+    means = {r["name"]: r["mean"].toArray() for r in own.collect()}
+    apart = (found.join(F.broadcast(own.select("name", vector_to_array("mean").alias("mean"))), "name")
+             .select(array_to_vector(F.zip_with("direction", "mean", lambda x, y: x - y)).alias("features")))
+    centres = np.stack(KMeans(k=topics, maxIter=30, seed=11).fit(apart).clusterCenters())
     return Topics(weights, centres, {name: centres @ mean for name, mean in means.items()})
 
 
