@@ -122,14 +122,16 @@ def measured(topics: Topics | None) -> Column:
         for column, langs in columns:
             sizes, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for at, texts in W.runs(column):
-                n, counts = _word_counts(texts)
-                sizes.append(n)
-                if topics is None:
-                    found.append(np.zeros(len(n), np.int64))
-                    continue
-                fit = _directions(counts, topics.weights) @ topics.centres.T - (topics.centres ** 2).sum(axis=1) / 2
-                own = [topics.offsets.get(str(name), 0) for name in langs.slice(at, len(n)).to_pylist()]
-                found.append((fit - np.stack([np.broadcast_to(o, fit.shape[1]) for o in own])).argmax(axis=1))
+                for start in range(0, len(texts), BLOCK):
+                    n, counts = _word_counts(texts.slice(start, BLOCK))
+                    sizes.append(n)
+                    if topics is None:
+                        found.append(np.zeros(len(n), np.int64))
+                        continue
+                    fit = (_directions(counts, topics.weights) @ topics.centres.T
+                           - (topics.centres ** 2).sum(axis=1) / 2)
+                    own = [topics.offsets.get(str(name), 0) for name in langs.slice(at + start, len(n)).to_pylist()]
+                    found.append((fit - np.stack([np.broadcast_to(o, fit.shape[1]) for o in own])).argmax(axis=1))
             yield pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(np.concatenate(found))],
                                              ["n_tokens", "topic"])
 
