@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import tracemalloc
 import unicodedata
 import zlib
 
@@ -33,6 +34,16 @@ def random_texts(n=4000):
     return ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(n)]
 
 
+def test_character_classes_take_little_memory():
+    tracemalloc.start()
+    classes = pretokens.character_classes.__wrapped__()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10e6
+    kinds = [classes[ord(c)] for c in "aé\U0001d400१5\u3000 .\uffff\U0010ffff"]
+    assert kinds == [pretokens.LETTER] * 3 + [pretokens.NUMBER] * 2 + [pretokens.SPACE_RUN] * 2 + [pretokens.OTHER] * 3
+
+
 def test_pretokens_join_to_the_text():
     texts = random_texts() + [t or "" for t in awkward_texts()]
     assert ["".join(p) for p in pretokens.cut(texts)] == texts

@@ -48,13 +48,13 @@ class Ranks:
     def _index_pairs(self) -> None:
         """From each (left id, right id) to the id of their joined bytes."""
         ids = self.ids
-        pairs = [(left << 32 | right, rank) for token, rank in ids.items()
-                 for i in range(1, len(token))
-                 if (left := ids.get(token[:i])) is not None
-                 and (right := ids.get(token[i:])) is not None]
-        keys, ranks = np.array(pairs, np.int64).reshape(-1, 2).T
-        self.pairs = HashIndex(keys.astype(np.uint64))
-        self.joined = np.append(ranks, NO_PAIR).astype(np.int32)
+        pairs = np.fromiter(((left << 32 | right, rank) for token, rank in ids.items()
+                             for i in range(1, len(token))
+                             if (left := ids.get(token[:i])) is not None
+                             and (right := ids.get(token[i:])) is not None),
+                            [("key", np.uint64), ("rank", np.int32)])
+        self.pairs = HashIndex(pairs["key"])
+        self.joined = np.append(pairs["rank"], np.int32(NO_PAIR))
 
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Id of each pair's joined bytes, or NO_PAIR."""

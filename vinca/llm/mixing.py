@@ -61,7 +61,7 @@ def _directions(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Some rows at a time with their texts' word counts."""
     for batch in batches:
-        for at, texts in W.runs(batch.column("text")):
+        for at, texts in W.runs(batch.column("text"), W.SMALL_RUN):
             for start in range(0, len(texts), BLOCK):
                 some = texts.slice(start, BLOCK)
                 yield batch.slice(at + start, len(some)), _word_counts(some)[1]
@@ -121,7 +121,7 @@ def measured(topics: Topics | None) -> Column:
     def run(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for column, langs in columns:
             sizes, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for at, texts in W.runs(column):
+            for at, texts in W.runs(column, W.SMALL_RUN):
                 for start in range(0, len(texts), BLOCK):
                     n, counts = _word_counts(texts.slice(start, BLOCK))
                     sizes.append(n)

@@ -66,7 +66,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     ``bands`` (null for a text without words)."""
     def run(batches):
         for batch in batches:
-            for at, texts in W.runs(batch.column("text")):
+            for at, texts in W.runs(batch.column("text"), W.SMALL_RUN):
                 values, bounds = _sets(texts)
                 sizes = np.diff(bounds)
                 full = sizes > 0
@@ -93,7 +93,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the full ``shingles array<long>`` of every text."""
     def run(batches):
         for batch in batches:
-            for at, texts in W.runs(batch.column("text")):
+            for at, texts in W.runs(batch.column("text"), W.SMALL_RUN):
                 values, bounds = _sets(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(texts)),

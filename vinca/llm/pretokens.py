@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from vinca.llm.words import runs
+from vinca.llm.words import SMALL_RUN, runs
 
 # Symbols: letter, number, other, white space inside a run, a run's last
 # character when it is a space or something else, an apostrophe that begins a
@@ -45,6 +45,7 @@ _OPENS = {LETTER: IN_LETTERS, NUMBER: IN_NUMBERS, OTHER: IN_OTHER, SPACE_RUN: IN
           END: CLOSED}
 
 BLOCK = 64
+CODE_POINTS_AT_ONCE = 0x800  # surrogates begin and end with a block
 
 
 def _next_state(state: int, symbol: int) -> int:
@@ -95,13 +96,16 @@ def character_classes() -> np.ndarray:
     """LETTER, NUMBER, OTHER or SPACE_RUN of every code point, as the tokenizer
     library's own regex engine sees it: Python knows another Unicode version.
     The library drops what its pattern does not match and, with a vocabulary of
-    single bytes, gives back the bytes of the rest."""
-    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single bytes, gives back the bytes of the rest. It is asked about a few
+    thousand code points at a time: it needs over 100 bytes for each."""
     table = np.full(0x110000, OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE_RUN, r"\s+")):
-        matched = tiktoken.Encoding(pattern, pat_str=pattern, special_tokens={},
-                                    mergeable_ranks={bytes([b]): b for b in range(256)}).encode_ordinary(text)
-        table[np.frombuffer(bytes(matched).decode().encode("utf-32-le"), np.uint32)] = kind
+        library = tiktoken.Encoding(pattern, pat_str=pattern, special_tokens={},
+                                    mergeable_ranks={bytes([b]): b for b in range(256)})
+        for first in range(0, 0x110000, CODE_POINTS_AT_ONCE):
+            if not 0xD800 <= first < 0xE000:  # surrogates stand in no text
+                matched = library.encode_ordinary("".join(map(chr, range(first, first + CODE_POINTS_AT_ONCE))))
+                table[np.frombuffer(bytes(matched).decode().encode("utf-32-le"), np.uint32)] = kind
     return table
 
 
@@ -163,7 +167,7 @@ def cut(texts: list[str]) -> list[list[str]]:
     return out
 
 
-def text_runs(column: pa.Array, max_bytes: int = 1 << 20):
+def text_runs(column: pa.Array, max_bytes: int = SMALL_RUN):
     """A text column as lists of strings, null as empty, about ``max_bytes`` at
     a time, so that what is made for one run stays small."""
     for _, part in runs(column, max_bytes):

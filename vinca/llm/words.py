@@ -21,6 +21,8 @@ _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256).astype(np.uin
 _BASE = 0x9E3779B97F4A7C15 | 3
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+# A run of texts whose results stay apart: larger ones take more memory and no less time.
+SMALL_RUN = 1 << 18
 
 
 class Words(NamedTuple):
