@@ -5,6 +5,7 @@ import os
 import random
 import tracemalloc
 import unicodedata
+import weakref
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import awkward_texts
-from vinca.llm import byte_bpe, pretokens, token_counts, token_files
+from vinca.llm import byte_bpe, language, pretokens, token_counts, token_files
 from vinca.llm.queries import tokenizer_file
 
 RANKS = tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -124,3 +125,10 @@ def test_empty_tables(empty):
 
 def test_tokenizer_folder_is_named_by_the_environment():
     assert RANKS.startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_a_worker_drops_the_tables_of_the_step_before():
+    parser = weakref.ref(language.load_parser((("en", "some words to learn from"),)))
+    assert parser() is language.load_parser((("en", "some words to learn from"),))
+    ranks = byte_bpe.load_ranks(RANKS)
+    assert parser() is None and byte_bpe.load_ranks(RANKS) is ranks

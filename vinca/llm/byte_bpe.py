@@ -11,18 +11,17 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vinca.llm import pretokens
-from vinca.llm.batches import small_batches
+from vinca.llm.batches import small_batches, worker_table
 from vinca.llm.words import HashIndex
 
-# Kept pre-tokens per worker (about 200 bytes each); beyond it they start anew.
-KEPT_PIECES = 200_000
+# Kept pre-tokens per worker (about 500 bytes each); beyond it they start anew.
+KEPT_PIECES = 50_000
 
 NO_PAIR = (1 << 31) - 1
 
@@ -135,10 +134,9 @@ class Ranks:
         return self.pool[shift + np.arange(len(shift))]
 
 
-@lru_cache(maxsize=2)
 def load_ranks(path: str) -> Ranks:
     """The rank file at ``path``, read once per worker."""
-    return Ranks(path)
+    return worker_table(Ranks, path)
 
 
 def _offsets(parts: list) -> pa.Array:

@@ -13,7 +13,6 @@ alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vinca.llm.batches import small_batches
+from vinca.llm.batches import small_batches, worker_table
 from vinca.llm.pretokens import text_runs
 
 CHARS_PER_LANGUAGE = 30_000
@@ -136,10 +135,9 @@ class CrossParser:
         return found, sizes
 
 
-@lru_cache(maxsize=1)
 def load_parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     """The parser for these samples, compiled once per worker."""
-    return CrossParser(samples)
+    return worker_table(CrossParser, samples)
 
 
 def held_out(key: str = "doc_id") -> Column:

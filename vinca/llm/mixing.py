@@ -222,9 +222,9 @@ def mix(docs: DataFrame, targets: dict[str, dict] | None = None, keep: float = 0
     copies = expected_copies(tokens, goal, keep)
     present = tokens / max(tokens.sum(), 1)
     kinds = ", ".join(f"_{m} {rows.schema[m].dataType.simpleString()}" for m in MARGINS)
+    # From an Arrow table: for a list of rows Spark would start more Python workers, which stay.
     table = spark.createDataFrame(
-        [(*(c[m] for m in MARGINS), float(g / p), float(q))
-         for c, g, p, q in zip(cells, goal, present, copies)],
+        pa.table({f"_{m}": [c[m] for c in cells] for m in MARGINS} | {"weight": goal / present, "expected": copies}),
         f"{kinds}, weight double, expected double")
     same = [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in MARGINS]
     unit = (F.shiftrightunsigned("draw", 11)).cast("double") / float(1 << 53)
